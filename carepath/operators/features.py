@@ -242,7 +242,8 @@ def feature_rows(cohort: DataFrame, patients: DataFrame, conditions: DataFrame,
             }))
 
 
-def zero_filled_features(rows: DataFrame, label_col: str = LABEL) -> DataFrame:
+def zero_filled_features(rows: DataFrame, label_col: str = LABEL,
+                         extra: Sequence[str] = ()) -> DataFrame:
     """The modelling table: 17 features and the 0/1 label, numeric nulls as 0."""
     def zero(name: str, dtype: str) -> Column:
         return F.coalesce(F.col(name).cast(dtype), F.lit(0).cast(dtype)).alias(name)
@@ -263,6 +264,7 @@ def zero_filled_features(rows: DataFrame, label_col: str = LABEL) -> DataFrame:
         zero("IS_WEEKEND", "int"),
         "GENDER", "RACE", "ETHNICITY",
         F.col(label_col).cast("int").alias(label_col),
+        *extra,
     )
 
 
