@@ -11,7 +11,7 @@ cuts the lineage of the multi-job model steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
@@ -386,7 +386,11 @@ def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 class FittedModels:
-    """The three classifiers fitted on one written model input."""
+    """The classifiers fitted on one written model input.
+
+    The fits are independent, so they run as concurrent Spark jobs from
+    driver threads; each fit is itself distributed by MLlib.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, which=MD.MODEL_NAMES):
         self.spark = spark
@@ -395,17 +399,18 @@ class FittedModels:
         self.train = self.model_input.where(F.col("split") == "train")
         self.test = self.model_input.where(F.col("split") == "test")
         self.weights = PR.class_weights(self.model_input)
-        self.models = {}
+        fits = {}
         if "logistic_regression" in which:
             means, stds = PR.standardisation(self.model_input)
             self.scaled = PR.scale_features(self.model_input, means, stds)
             n_train = self.train.count()
-            self.models["logistic_regression"] = MD.fit_logistic(
-                self.scaled.where(F.col("split") == "train"), self.weights, n_train)
+            scaled_train = self.scaled.where(F.col("split") == "train")
+            fits["logistic_regression"] = lambda: MD.fit_logistic(scaled_train, self.weights, n_train)
         if "random_forest" in which:
-            self.models["random_forest"] = MD.fit_forest(self.train, self.weights)
+            fits["random_forest"] = lambda: MD.fit_forest(self.train, self.weights)
         if "gradient_boosting" in which:
-            self.models["gradient_boosting"] = MD.fit_boosted(self.train)
+            fits["gradient_boosting"] = lambda: MD.fit_boosted(self.train)
+        self.models = MD.fit_concurrently(fits)
 
     def test_scores(self, name: str) -> DataFrame:
         if name == "logistic_regression":
@@ -415,7 +420,7 @@ class FittedModels:
 
     def long_scores(self) -> DataFrame:
         parts = [self.test_scores(n).select(F.lit(n).alias("model"), "Id", "label", "score")
-                 for n in self.models]
+                 for n in MD.MODEL_NAMES if n in self.models]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -451,7 +456,6 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_importances(importances: DataFrame, k: int = 10) -> DataFrame:
     # Seventeen rows at most, so one ordered window over them is cheap.
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return (importances.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("rank", "feature", "importance"))
