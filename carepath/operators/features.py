@@ -108,10 +108,13 @@ def labelled_with_profile(cohort: DataFrame, profile: DataFrame) -> DataFrame:
     return label_admissions(cohort, key_attributes=profile)
 
 
-def prior_admission_counts(rows: DataFrame, cohort: DataFrame,
+def prior_admission_counts(cohort: DataFrame,
                            lookback_days: Sequence[int] = LOOKBACK_DAYS,
                            bucket_us: int = DAY_US) -> DataFrame:
-    """Look-back counts keyed by ``Id`` for rows with a non-null ``START``.
+    """Look-back counts keyed by ``Id`` for every cohort row with a non-null ``START``.
+
+    Probes come straight from the cohort rather than from labelled rows, so
+    the sweep does not depend on the labelling windows.
 
     ``PRIOR_ADMITS_N`` counts the patient's cohort starts in
     ``[START - N days, START)``: the difference of two as-of counts, strictly
@@ -120,7 +123,7 @@ def prior_admission_counts(rows: DataFrame, cohort: DataFrame,
     events = (cohort.where(F.col("START").isNotNull())
               .select("PATIENT", epoch_us(F.col("START")).alias("_t")))
     offsets = [0, *lookback_days]
-    probes = (rows.where(F.col("START").isNotNull())
+    probes = (cohort.where(F.col("START").isNotNull())
               .select("Id", "PATIENT", epoch_us(F.col("START")).alias("_s"))
               .withColumn("_n", F.explode(F.array(*[F.lit(n) for n in offsets])))
               .withColumn("_p", F.col("_s") - F.col("_n").cast("bigint") * F.lit(DAY_US)))
@@ -137,7 +140,7 @@ def prior_admissions(rows: DataFrame, cohort: DataFrame,
                      lookback_days: Sequence[int] = LOOKBACK_DAYS,
                      bucket_us: int = DAY_US) -> DataFrame:
     """Look-back counts for every row; a null ``START`` gives 0 everywhere."""
-    counts = prior_admission_counts(rows, cohort, lookback_days, bucket_us)
+    counts = prior_admission_counts(cohort, lookback_days, bucket_us)
     out = rows.select("Id").join(counts, "Id", "left")
     return out.select("Id", *[F.coalesce(F.col(f"PRIOR_ADMITS_{n}"), F.lit(0)).cast("bigint")
                               .alias(f"PRIOR_ADMITS_{n}") for n in lookback_days])
@@ -230,7 +233,7 @@ def feature_rows(cohort: DataFrame, patients: DataFrame, conditions: DataFrame,
     profile = patient_profile(patients, conditions, medications, keywords)
     rows = label_admissions(cohort, keep_last=keep_last, key_attributes=profile,
                             bucket_us=bucket_us)
-    prior = prior_admission_counts(rows, cohort, bucket_us=bucket_us)
+    prior = prior_admission_counts(cohort, bucket_us=bucket_us)
     procs = procedure_counts(procedures).withColumnRenamed("ENCOUNTER", "Id")
     start, stop = F.col("START"), F.col("STOP")
     return (rows.join(prior, "Id", "left").join(procs, "Id", "left")

@@ -39,17 +39,18 @@ def category_codes(features: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
     return distinct.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, *,
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, *, table_rows: int | None = None,
                 max_broadcast_rows: int = CODE_BROADCAST_MAX_ROWS,
                 salt_buckets: int = CODE_SALT_BUCKETS) -> DataFrame:
     """Left-join a lookup table whose key values may be heavily repeated in ``rows``.
 
     A few category values carry most rows, so a shuffle join on them would
-    send most rows to a few tasks.  The table is counted first: up to
-    ``max_broadcast_rows`` rows it is broadcast; beyond that each row gets a
-    salt and the table is replicated once per salt.
+    send most rows to a few tasks.  The table is counted first (unless
+    ``table_rows`` is given): up to ``max_broadcast_rows`` rows it is
+    broadcast; beyond that each row gets a salt and the table is replicated
+    once per salt.
     """
-    n = table.count()
+    n = table.count() if table_rows is None else table_rows
     if n <= max_broadcast_rows:
         return rows.join(F.broadcast(table), on, "left")
     salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
@@ -60,11 +61,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str, *,
 def encode_categories(features: DataFrame, codes: DataFrame,
                       columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Add ``<COLUMN>_CODE`` for each categorical column (null looked up as 'unknown')."""
+    sizes = {r["column_name"]: r["n"] for r in
+             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = features
     for c in columns:
         table = (codes.where(F.col("column_name") == c)
                  .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_CODE")))
-        out = lookup_join(out.withColumn(f"_v_{c}", _category_value(c)), table, f"_v_{c}").drop(f"_v_{c}")
+        out = lookup_join(out.withColumn(f"_v_{c}", _category_value(c)), table, f"_v_{c}",
+                          table_rows=sizes.get(c, 0)).drop(f"_v_{c}")
     return out
 
 
@@ -104,14 +108,19 @@ def stratified_split(rows: DataFrame, label_col: str = "label", id_col: str = "I
     and independent of row order and partitioning.
     """
     h = seeded_hash(F.col(id_col), seed)
-    keyed = rows.select(F.col(id_col), F.col(label_col).cast("int").alias("_y"), h.alias("_h"))
-    counts = {r["_y"]: r["n"] for r in keyed.groupBy("_y").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = split_quotas(counts)
-    in_train = F.lit(False)
-    for label, quota in sorted(quotas.items()):
-        cut = kth_smallest(keyed.where(F.col("_y") == label), "_h", id_col, quota)
-        in_train = in_train | ((F.col(label_col).cast("int") == label)
-                               & at_or_below(h, F.col(id_col), cut))
+    # The cut search scans this narrow projection several times; keep it
+    # while searching.  The returned frame does not depend on it.
+    keyed = rows.select(F.col(id_col), F.col(label_col).cast("int").alias("_y"), h.alias("_h")).persist()
+    try:
+        counts = {r["_y"]: r["n"] for r in keyed.groupBy("_y").agg(F.count(F.lit(1)).alias("n")).collect()}
+        quotas = split_quotas(counts)
+        in_train = F.lit(False)
+        for label, quota in sorted(quotas.items()):
+            cut = kth_smallest(keyed.where(F.col("_y") == label), "_h", id_col, quota)
+            in_train = in_train | ((F.col(label_col).cast("int") == label)
+                                   & at_or_below(h, F.col(id_col), cut))
+    finally:
+        keyed.unpersist()
     return rows.withColumn("split", F.when(in_train, "train").otherwise("test"))
 
 
