@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,17 +33,38 @@ def score_bucket(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
     return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
+def quantile_buckets(df: DataFrame, order_col: str, buckets: int = SCORE_BUCKETS,
+                     accuracy: int = 10_000) -> DataFrame:
+    """Add a bucket index that is monotone in ``order_col`` and balanced by rank.
+
+    Boundaries are approximate quantiles of the column (one aggregate
+    returning at most ``buckets - 1`` numbers), so scores crowded into a
+    narrow range still spread over many buckets; MLlib's ``Bucketizer``
+    assigns buckets by binary search in the JVM.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()
+    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None})
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(_B, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol=_B,
+                      handleInvalid="keep").transform(df)
+
+
 def _running_desc(df: DataFrame, group_cols: Sequence[str], order_col: str,
                   sums: dict[str, Column], extra_lead: Sequence[str] = ()) -> DataFrame:
     """Inclusive running sums in descending ``order_col`` per group (two-level).
 
     Adds ``<name>`` for each entry of ``sums`` (the running total), the group
     totals ``<name>_total``, and for each column in ``extra_lead`` the value
-    on the next row (``next_<col>``) plus ``has_next``.
+    on the next row (``next_<col>``) plus ``has_next``.  Rows are windowed
+    within rank-balanced buckets of ``order_col``; a per-bucket table
+    supplies the totals of higher buckets and the first row of the next one.
     """
     g = list(group_cols)
     bcols = g + [_B]
-    df = df.withColumn(_B, score_bucket(F.col(order_col)))
+    df = quantile_buckets(df, order_col)
     w_in = Window.partitionBy(*bcols).orderBy(F.desc(order_col))
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {f"_in_{k}": F.sum(v).over(w_run) for k, v in sums.items()}
