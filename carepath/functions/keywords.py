@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The study's seven high-risk keywords, in its order.  A diagnosis matches a
+# The seven high-risk keywords, in reporting order.  A diagnosis matches a
 # keyword when the keyword is a substring of its lower-cased text.
 HIGH_RISK_KEYWORDS = (
     "diabetes", "heart failure", "myocardial infarction", "kidney",

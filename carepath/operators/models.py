@@ -1,6 +1,6 @@
 """Readmission classifiers fitted with MLlib.
 
-Settings mirror the study: class-weighted L2 logistic regression on
+Default settings: class-weighted L2 logistic regression on
 standardised features (penalty strength 1, at most 1,000 iterations),
 a class-weighted random forest of 100 trees of depth at most 10 trying 4
 features per split, and gradient-boosted trees (100 rounds, depth 5,

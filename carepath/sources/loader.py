@@ -1,9 +1,8 @@
 """Load clinical tables by name with their declared types.
 
 Parquet is the working format: projections and filters written downstream
-reach the scan (``ReadSchema`` / ``PushedFilters``).  CSV exports, the
-format the study was written against, are read as text, cleaned of the
-reader's missing-value tokens and cast column by column, because a typed CSV
+reach the scan (``ReadSchema`` / ``PushedFilters``).  CSV exports are read as text, cleaned of the
+missing-value tokens such exports use and cast column by column, because a typed CSV
 schema binds by position and turns zone-suffixed timestamps into nulls.
 """
 
@@ -51,7 +50,7 @@ def _typed(df: DataFrame, table: str, columns: Iterable[str] | None) -> DataFram
 
 
 def nulls_for_tokens(col: Column) -> Column:
-    """Null for the missing-value tokens of the study's CSV reader."""
+    """Null for the missing-value tokens of CSV exports."""
     return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
 
 

@@ -42,7 +42,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = ("patients", "encounters", "conditions", "medications", "procedures", "observations")
 
-# Columns the readmission study reads from each table; observations are only
+# Columns the readmission jobs read from each table; observations are only
 # counted, so their typed copy keeps every column.
 USED_COLUMNS: dict[str, tuple[str, ...]] = {
     "patients": ("Id", "BIRTHDATE", "GENDER", "RACE", "ETHNICITY"),
@@ -53,7 +53,7 @@ USED_COLUMNS: dict[str, tuple[str, ...]] = {
     "observations": tuple(f.name for f in SCHEMAS["observations"].fields),
 }
 
-# Text that the study's CSV reader treats as a missing value.
+# Text that CSV exports use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "nan", "NaN", "None")
 
 
