@@ -26,4 +26,5 @@ def current(spark: SparkSession, root: str, key: str = "PATIENT") -> DataFrame:
     """Rows of each key's newest version (``batch_id`` dropped)."""
     versions = spark.read.parquet(root)
     latest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, [key, "batch_id"], "left_semi").drop("batch_id")
+    columns = [c for c in versions.columns if c != "batch_id"]
+    return versions.join(latest, [key, "batch_id"], "left_semi").select(*columns)
