@@ -23,14 +23,16 @@ LABEL = "READMITTED_30"
 COHORT_COLUMNS = ("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS")
 
 
-def admission_cohort(encounters: DataFrame, classes: Sequence[str] = COHORT_CLASSES) -> DataFrame:
+def admission_cohort(encounters: DataFrame, classes: Sequence[str] = COHORT_CLASSES,
+                     extra: Sequence[str] = ()) -> DataFrame:
     """Encounters whose class is exactly one of ``classes`` and whose patient is known.
 
     The class match is case- and space-sensitive, as in the source exports.
+    ``extra`` names further encounter columns to carry along.
     """
     return (encounters
             .where(F.col("ENCOUNTERCLASS").isin(*classes) & F.col("PATIENT").isNotNull())
-            .select(*COHORT_COLUMNS))
+            .select(*COHORT_COLUMNS, *extra))
 
 
 def ranked_cohort(cohort: DataFrame, *, key_attributes: DataFrame | None = None,
@@ -172,3 +174,19 @@ def label_distribution(index_admissions: DataFrame, label_col: str = LABEL) -> D
     total = F.sum("label_count").over(Window.partitionBy())
     return counts.select(label_col, F.col("label_count").cast("bigint"),
                          (F.col("label_count") / total).cast("double").alias("share"))
+
+
+def readmission_rate_by_organization(index_admissions: DataFrame, label_col: str = LABEL) -> DataFrame:
+    """Index admissions, readmissions and rate per facility of the index admission.
+
+    Facilities are heavily skewed; the grouping aggregates map-side first, so
+    a facility with most admissions still shuffles one partial row per task.
+    """
+    agg = index_admissions.groupBy("ORGANIZATION").agg(
+        F.count(F.lit(1)).alias("index_admissions"),
+        F.count(F.when(F.col(label_col), 1)).alias("readmissions"),
+        F.countDistinct("PATIENT").alias("patients"))
+    return agg.select(
+        "ORGANIZATION", F.col("index_admissions").cast("bigint"), F.col("readmissions").cast("bigint"),
+        F.col("patients").cast("bigint"),
+        F.try_divide(F.col("readmissions"), F.col("index_admissions")).cast("double").alias("rate"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import elapsed_days
+from ..sources.schemas import NULL_TOKENS
 
 STANDARD_CLASSES = ("wellness", "ambulatory", "outpatient", "urgentcare", "emergency", "inpatient")
 
@@ -146,3 +147,29 @@ def encounter_issues(encounters: DataFrame, patients: DataFrame,
 def encounter_issue_rows(flagged: DataFrame) -> DataFrame:
     """One row per (encounter, issue)."""
     return flagged.select("Id", F.explode("issues").alias("issue"))
+
+
+def observation_value_profile(observations: DataFrame) -> DataFrame:
+    """Per observation code: how much of ``VALUE`` is usable as a number.
+
+    ``numeric_rows`` counts values that parse as a number after trimming
+    spaces; ``token_rows`` values that are a missing-value token (``NA``, empty
+    and the like, after trimming); ``padded_rows`` values with leading or
+    trailing spaces; ``null_rows`` null values.  ``min_value`` and
+    ``max_value`` range over the parsed numbers.  Codes are pre-aggregated
+    map-side, so a code carried by most rows is cheap.
+    """
+    value = F.col("VALUE")
+    trimmed = F.trim(value)
+    number = F.expr("try_cast(trim(VALUE) AS DOUBLE)")
+    agg = observations.groupBy("CODE").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(value.isNull(), 1)).alias("null_rows"),
+        F.count(number).alias("numeric_rows"),
+        F.count(F.when(trimmed.isin(*NULL_TOKENS), 1)).alias("token_rows"),
+        F.count(F.when(value != trimmed, 1)).alias("padded_rows"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"))
+    return agg.select("CODE", *[F.col(c).cast("bigint").alias(c) for c in
+                                ("rows", "null_rows", "numeric_rows", "token_rows", "padded_rows")],
+                      "min_value", "max_value")

@@ -107,6 +107,13 @@ def readmission_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.readmission_rate_by_group(rows)
 
 
+def readmission_rate_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per facility of the index admission."""
+    enc = read_table(spark, data_dir, "encounters", [*ENCOUNTER_COLUMNS, "ORGANIZATION"])
+    rows = C.label_admissions(C.admission_cohort(enc, extra=("ORGANIZATION",)))
+    return C.readmission_rate_by_organization(rows)
+
+
 def days_to_next_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index admissions per day gap to the next admission."""
     return C.days_to_next_histogram(_index_admissions(spark, data_dir))
@@ -126,9 +133,9 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the six tables and of the admission cohort."""
-    tables = {t: read_table(spark, data_dir, t, [c]) for t, c in
-              (("patients", "Id"), ("encounters", "Id"), ("conditions", "START"),
-               ("procedures", "START"), ("medications", "START"), ("observations", "DATE"))}
+    # Counting needs no column, so the scans read only file metadata and row groups.
+    tables = {t: read_table(spark, data_dir, t, []) for t in
+              ("patients", "encounters", "conditions", "procedures", "medications", "observations")}
     return PF.table_counts(tables, _cohort(spark, data_dir))
 
 
@@ -170,6 +177,11 @@ def encounter_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.encounter_issue_rows(spark.read.parquet(path))
 
 
+def observation_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable numeric share, missing-value tokens and padding of observation values per code."""
+    return PF.observation_value_profile(read_table(spark, data_dir, "observations", ["CODE", "VALUE"]))
+
+
 def ingest_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of the six tables and the rows read and written per table."""
     return ingest_tables(spark, data_dir, output_dir(spark, data_dir, "typed"))

@@ -31,7 +31,7 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "
         source = read_table(spark, data_dir, name, USED_COLUMNS[name], fmt=fmt, clean_tokens=True)
         path = f"{out_dir.rstrip('/')}/{name}"
         typed_copy(source).write.mode("overwrite").parquet(path)
-        read = read_table(spark, data_dir, name, [USED_COLUMNS[name][0]], fmt=fmt).count()
+        read = read_table(spark, data_dir, name, [], fmt=fmt).count()
         written = spark.read.parquet(path).count()
         rows.append((name, int(read), int(written)))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
