@@ -26,7 +26,8 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
     cohort_root, table_root = f"{state_dir}/cohort", f"{state_dir}/features"
     versioned.write_version(admission_cohort(encounters), cohort_root, batch_id)
     touched = spark.read.parquet(f"{cohort_root}/batch_id={batch_id}").select("PATIENT").distinct()
-    timeline = versioned.history(spark, cohort_root, batch_id).drop("batch_id").join(
+    buckets = versioned.touched_buckets(spark, cohort_root, batch_id)
+    timeline = versioned.history(spark, cohort_root, batch_id, buckets).drop("batch_id").join(
         touched, "PATIENT", "left_semi")
 
     def only_touched(df: DataFrame, key: str = "PATIENT") -> DataFrame:

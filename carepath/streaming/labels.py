@@ -27,7 +27,8 @@ def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     arrived = admission_cohort(batch)
     versioned.write_version(arrived, cohort_root, batch_id)
     touched = spark.read.parquet(f"{cohort_root}/batch_id={batch_id}").select("PATIENT").distinct()
-    past = versioned.history(spark, cohort_root, batch_id).drop("batch_id")
+    buckets = versioned.touched_buckets(spark, cohort_root, batch_id)
+    past = versioned.history(spark, cohort_root, batch_id, buckets).drop("batch_id")
     timeline = past.join(touched, "PATIENT", "left_semi")
     labelled = label_admissions(timeline, keep_last=True)
     versioned.write_version(labelled.select(*LABEL_COLUMNS, "is_last"), labels_root, batch_id)

@@ -1,30 +1,50 @@
 """A patient-keyed table maintained as per-batch versions.
 
 Every batch writes, under ``batch_id=<n>``, the complete current rows of
-each patient it touched.  The current table is, for each patient, the rows
-of the newest batch that touched it.  Writing a batch again replaces the
-same folder, so replays after a failure leave the table unchanged; old
-versions stay available for audit and can be compacted by rewriting
+each patient it touched, partitioned by a hash bucket of the patient key.
+The current table is, for each patient, the rows of the newest batch that
+touched it.  Writing a batch again replaces the same folder, so replays
+after a failure leave the table unchanged.  Reading a patient's history
+only lists the buckets of the patients a batch touches, so a small batch
+does not scan the whole history; old versions can be compacted by writing
 :func:`current` to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_BUCKETS = 256
+BUCKET = "key_bucket"
 
-def write_version(rows: DataFrame, root: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
+def key_bucket(key: Column, buckets: int = KEY_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-def history(spark: SparkSession, root: str, up_to_batch: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("batch_id") <= up_to_batch)
+
+def write_version(rows: DataFrame, root: str, batch_id: int, key: str = "PATIENT") -> None:
+    (rows.withColumn(BUCKET, key_bucket(F.col(key))).write.mode("overwrite")
+     .partitionBy(BUCKET).parquet(f"{root}/batch_id={batch_id}"))
+
+
+def touched_buckets(spark: SparkSession, root: str, batch_id: int) -> list[int]:
+    """Bucket numbers written by one batch (at most ``KEY_BUCKETS`` values)."""
+    version = spark.read.parquet(f"{root}/batch_id={batch_id}")
+    return sorted(r[0] for r in version.select(BUCKET).distinct().collect())
+
+
+def history(spark: SparkSession, root: str, up_to_batch: int, buckets: list[int] | None = None) -> DataFrame:
+    """All versions up to ``up_to_batch``; with ``buckets``, only those key buckets are read."""
+    rows = spark.read.parquet(root).where(F.col("batch_id") <= up_to_batch)
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(buckets))
+    return rows.drop(BUCKET)
 
 
 def current(spark: SparkSession, root: str, key: str = "PATIENT") -> DataFrame:
-    """Rows of each key's newest version (``batch_id`` dropped)."""
+    """Rows of each key's newest version (``batch_id`` and the bucket dropped)."""
     versions = spark.read.parquet(root)
     latest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    columns = [c for c in versions.columns if c != "batch_id"]
+    columns = [c for c in versions.columns if c not in ("batch_id", BUCKET)]
     return versions.join(latest, [key, "batch_id"], "left_semi").select(*columns)
