@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 256
+KEY_BUCKETS = 64
 BUCKET = "key_bucket"
 
 
