@@ -13,9 +13,10 @@ labelled AS (
   SELECT *, COALESCE(DAYS_TO_NEXT BETWEEN 1 AND 30, false) AS READMITTED_30 FROM days WHERE NOT is_last
 ), kw AS (SELECT unnest(['diabetes', 'heart failure', 'myocardial infarction', 'kidney', 'chronic obstructive', 'hypertension', 'stroke']) AS keyword),
 hits AS (
-  SELECT kw.keyword, i.READMITTED_30 FROM kw CROSS JOIN idx i WHERE EXISTS (
-    SELECT 1 FROM conditions d WHERE d.PATIENT = i.PATIENT AND CAST(d.START AS TIMESTAMP) <= i.START
-      AND contains(lower(d.DESCRIPTION), kw.keyword))
+  SELECT DISTINCT kw.keyword, i.Id, i.READMITTED_30
+  FROM idx i
+  JOIN conditions d ON d.PATIENT = i.PATIENT AND CAST(d.START AS TIMESTAMP) <= i.START
+  JOIN kw ON contains(lower(d.DESCRIPTION), kw.keyword)
 )
 SELECT kw.keyword, COUNT(h.keyword) AS index_admissions,
        COUNT(h.keyword) FILTER (WHERE h.READMITTED_30) AS readmissions,
