@@ -146,26 +146,32 @@ def prior_admissions(rows: DataFrame, cohort: DataFrame,
                               .alias(f"PRIOR_ADMITS_{n}") for n in lookback_days])
 
 
-def point_in_time_totals(index_rows: DataFrame, conditions: DataFrame, medications: DataFrame,
+def point_in_time_counts(rows: DataFrame, conditions: DataFrame, medications: DataFrame,
                          bucket_us: int = DAY_US) -> DataFrame:
-    """Condition and medication rows dated on or before each admission's start."""
+    """Per ``Id`` with a non-null ``START``: condition and medication rows dated on or before it."""
     events = (conditions.where(F.col("PATIENT").isNotNull() & F.col("START").isNotNull())
               .select("PATIENT", F.lit("c").alias("_src"), epoch_us(F.col("START")).alias("_t"))
               .unionByName(
                   medications.where(F.col("PATIENT").isNotNull() & F.col("START").isNotNull())
                   .select("PATIENT", F.lit("m").alias("_src"), epoch_us(F.col("START")).alias("_t"))))
-    probes = (index_rows.where(F.col("START").isNotNull())
+    probes = (rows.where(F.col("START").isNotNull())
               .select("Id", "PATIENT", epoch_us(F.col("START")).alias("_p"))
               .withColumn("_src", F.explode(F.array(F.lit("c"), F.lit("m")))))
     counted = count_events_before(probes, events, ["PATIENT", "_src"], "_p", "_t",
                                   inclusive=True, out_col="_n", bucket_us=bucket_us)
-    pivot = counted.groupBy("Id").agg(
-        F.max(F.when(F.col("_src") == "c", F.col("_n"))).alias("_c"),
-        F.max(F.when(F.col("_src") == "m", F.col("_n"))).alias("_m"))
-    out = index_rows.select("Id").join(pivot, "Id", "left")
-    meds = F.coalesce(F.col("_m"), F.lit(0)).cast("bigint")
+    return counted.groupBy("Id").agg(
+        F.max(F.when(F.col("_src") == "c", F.col("_n"))).cast("bigint").alias("CONDITIONS_AS_OF"),
+        F.max(F.when(F.col("_src") == "m", F.col("_n"))).cast("bigint").alias("MEDICATIONS_AS_OF"))
+
+
+def point_in_time_totals(index_rows: DataFrame, cohort: DataFrame, conditions: DataFrame,
+                         medications: DataFrame, bucket_us: int = DAY_US) -> DataFrame:
+    """Leak-free totals per index admission; a null start gives 0 for all three."""
+    counts = point_in_time_counts(cohort, conditions, medications, bucket_us)
+    out = index_rows.select("Id").join(counts, "Id", "left")
+    meds = F.coalesce(F.col("MEDICATIONS_AS_OF"), F.lit(0)).cast("bigint")
     return out.select(
-        "Id", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("CONDITIONS_AS_OF"),
+        "Id", F.coalesce(F.col("CONDITIONS_AS_OF"), F.lit(0)).cast("bigint").alias("CONDITIONS_AS_OF"),
         meds.alias("MEDICATIONS_AS_OF"),
         (meds >= POLYPHARMACY_MIN_ROWS).cast("int").alias("POLYPHARMACY_AS_OF"))
 
@@ -224,17 +230,28 @@ def high_risk_prevalence(index_with_profile: DataFrame,
 def feature_rows(cohort: DataFrame, patients: DataFrame, conditions: DataFrame,
                  medications: DataFrame, procedures: DataFrame, *,
                  keywords: Sequence[str] = HIGH_RISK_KEYWORDS,
-                 keep_last: bool = False, bucket_us: int = DAY_US) -> DataFrame:
+                 keep_last: bool = False, point_in_time: bool = False,
+                 bucket_us: int = DAY_US) -> DataFrame:
     """Labelled admissions with every feature input, before the zero fill.
 
     ``keep_last=True`` also returns each patient's last admission, flagged by
-    ``is_last``, which incremental maintenance needs.
+    ``is_last``, which incremental maintenance needs.  ``point_in_time=True``
+    counts only condition and medication rows dated on or before the
+    admission (``medications`` then needs ``START``); by default the totals
+    are lifetime counts, which include records from after the admission.
     """
-    profile = patient_profile(patients, conditions, medications, keywords)
+    profile = patient_profile(patients, conditions, medications.select("PATIENT"), keywords)
+    if point_in_time:
+        profile = profile.drop("TOTAL_CONDITIONS", "TOTAL_MEDICATIONS")
     rows = label_admissions(cohort, keep_last=keep_last, key_attributes=profile,
                             bucket_us=bucket_us)
     prior = prior_admission_counts(cohort, bucket_us=bucket_us)
     procs = procedure_counts(procedures).withColumnRenamed("ENCOUNTER", "Id")
+    if point_in_time:
+        as_of = point_in_time_counts(cohort, conditions, medications, bucket_us).select(
+            "Id", F.col("CONDITIONS_AS_OF").alias("TOTAL_CONDITIONS"),
+            F.col("MEDICATIONS_AS_OF").alias("TOTAL_MEDICATIONS"))
+        rows = rows.join(as_of, "Id", "left")
     start, stop = F.col("START"), F.col("STOP")
     return (rows.join(prior, "Id", "left").join(procs, "Id", "left")
             .withColumns({

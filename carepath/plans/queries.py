@@ -258,7 +258,8 @@ def procedure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition and medication rows dated on or before each index admission."""
-    return FT.point_in_time_totals(_index_admissions(spark, data_dir), _conditions(spark, data_dir),
+    cohort = _cohort(spark, data_dir)
+    return FT.point_in_time_totals(C.label_admissions(cohort), cohort, _conditions(spark, data_dir),
                                    _medications(spark, data_dir, with_start=True))
 
 
@@ -274,6 +275,16 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_feature_table(spark, data_dir)
 
 
+def point_in_time_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table with condition and medication totals counted only up to each admission."""
+    rows = FT.feature_rows(_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
+                           _medications(spark, data_dir, with_start=True), _procedures(spark, data_dir),
+                           point_in_time=True)
+    path = output_dir(spark, data_dir, "feature_table_point_in_time")
+    FT.zero_filled_features(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ preparation
 
 def _encoded(features: DataFrame) -> DataFrame:
