@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 REPORT_THRESHOLD = 0.5
 SCORE_BUCKETS = 1024
 APPROX_BINS = 1000
@@ -52,6 +54,12 @@ def quantile_buckets(df: DataFrame, order_col: str, buckets: int = SCORE_BUCKETS
                       handleInvalid="keep").transform(df)
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _running_desc(df: DataFrame, group_cols: Sequence[str], order_col: str,
                   sums: dict[str, Column], extra_lead: Sequence[str] = ()) -> DataFrame:
     """Inclusive running sums in descending ``order_col`` per group (two-level).
@@ -108,6 +116,9 @@ def threshold_sweep(scored: DataFrame, group_cols: Sequence[str] = (),
               .groupBy(*g, F.col(score_col).cast("double").alias("threshold"))
               .agg(F.count(F.when(F.col(label_col) == 1, 1)).cast("bigint").alias("pos"),
                    F.count(F.when(F.col(label_col) != 1, 1)).cast("bigint").alias("neg")))
+    # The distinct-score table feeds the bucket boundaries and the sweep;
+    # checkpointing it (to the shared checkpoint folder) computes it once.
+    counts = _materialise(counts)
     out = _running_desc(counts, g, "threshold",
                         {"tp": F.col("pos"), "fp": F.col("neg"), "rank": F.lit(1)},
                         extra_lead=("pos", "neg"))
@@ -147,7 +158,7 @@ def roc_curve(sweep: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     valid = sweep.where((F.col("positives") > 0) & (F.col("negatives") > 0))
     keep = ((F.col("rank") == 1) | ~F.col("has_next")
             | (F.col("pos") != F.col("next_pos")) | (F.col("neg") != F.col("next_neg")))
-    kept = valid.where(keep)
+    kept = _materialise(valid.where(keep))
     numbered = _running_desc(kept, g, "threshold", {"point": F.lit(1)})
     points = numbered.select(*g, F.col("point").cast("int").alias("point"), "threshold",
                              _ratio(F.col("fp"), F.col("negatives")).alias("fpr"),

@@ -82,12 +82,31 @@ def patient_profile(patients: DataFrame, conditions: DataFrame, medications: Dat
                     keywords: Sequence[str] = HIGH_RISK_KEYWORDS) -> DataFrame:
     """One row per patient key seen in any of the three tables.
 
-    All three inputs are unique per key after aggregation, so the full outer
-    joins are balanced.
+    The three sources are unioned into one long table of patient facts and
+    aggregated once by patient (one shuffle, with map-side partial
+    aggregation), instead of aggregating each and joining the results.
+    Demographics come from the single ``patients`` row of the key.
     """
-    return (demographics(patients)
-            .join(condition_profile(conditions, keywords), "PATIENT", "full")
-            .join(medication_totals(medications).drop("POLYPHARMACY"), "PATIENT", "full"))
+    onset_us = epoch_us(F.col("START"))
+    demo_cols = ("BIRTHDATE", "GENDER", "RACE", "ETHNICITY")
+    typed_null = {"BIRTHDATE": "date", "GENDER": "string", "RACE": "string", "ETHNICITY": "string"}
+    onsets = [onset_column(k) for k in keywords]
+
+    def facts(df: DataFrame, src: str, demo: bool, onset: bool) -> DataFrame:
+        return df.select(
+            F.col("PATIENT"), F.lit(src).alias("_src"),
+            *[(F.col(c) if demo else F.lit(None).cast(typed_null[c])).alias(c) for c in demo_cols],
+            *[(F.when(keyword_match(F.col("DESCRIPTION"), k), onset_us) if onset
+               else F.lit(None).cast("bigint")).alias(onset_column(k)) for k in keywords])
+
+    long = (facts(demographics(patients), "p", True, False)
+            .unionByName(facts(conditions.where(F.col("PATIENT").isNotNull()), "c", False, True))
+            .unionByName(facts(medications.where(F.col("PATIENT").isNotNull()), "m", False, False)))
+    return long.groupBy("PATIENT").agg(
+        *[F.max(c).alias(c) for c in demo_cols],
+        F.count(F.when(F.col("_src") == "c", 1)).cast("bigint").alias("TOTAL_CONDITIONS"),
+        *[F.min(c).alias(c) for c in onsets],
+        F.count(F.when(F.col("_src") == "m", 1)).cast("bigint").alias("TOTAL_MEDICATIONS"))
 
 
 def high_risk_count(start: Column, keywords: Sequence[str] = HIGH_RISK_KEYWORDS) -> Column:
