@@ -10,7 +10,7 @@ only model parameters reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -88,10 +88,10 @@ def importances(spark: SparkSession, forest_model,
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)], schema)
 
 
-def fit_concurrently(fits: dict[str, Callable[[], object]]) -> dict[str, object]:
+def fit_concurrently(fits: dict, max_workers: int = 8) -> dict:
     """Run independent fits as concurrent Spark jobs; the first failure is raised."""
     if len(fits) <= 1:
         return {name: fit() for name, fit in fits.items()}
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(fits), max_workers)) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
         return {name: future.result() for name, future in futures.items()}
