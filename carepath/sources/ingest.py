@@ -26,9 +26,11 @@ def typed_copy(df: DataFrame) -> DataFrame:
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
                   tables=TABLE_NAMES) -> DataFrame:
     """Write one typed table per input under ``out_dir`` and report rows read and written."""
+    # Resolve every table first, so a missing one fails the job before anything is written.
+    sources = {name: read_table(spark, data_dir, name, USED_COLUMNS[name], fmt=fmt, clean_tokens=True)
+               for name in tables}
     rows = []
-    for name in tables:
-        source = read_table(spark, data_dir, name, USED_COLUMNS[name], fmt=fmt, clean_tokens=True)
+    for name, source in sources.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         typed_copy(source).write.mode("overwrite").parquet(path)
         read = read_table(spark, data_dir, name, [], fmt=fmt).count()

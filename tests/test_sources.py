@@ -14,3 +14,13 @@ def test_missing_table_names_table_and_folder(spark, tmp_path):
 def test_declared_types(spark, sf001):
     df = read_table(spark, sf001, "encounters", ["Id", "START", "PATIENT"])
     assert dict(df.dtypes) == {"Id": "string", "START": "timestamp_ntz", "PATIENT": "string"}
+
+
+def test_study_and_ingest_fail_naming_the_missing_table(spark, sf001, tmp_path):
+    from carepath.plans import queries, study
+    for name in ("patients", "encounters", "conditions", "medications", "procedures"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet", target_is_directory=False)
+    with pytest.raises(MissingTableError, match="observations"):
+        study.run_study(spark, str(tmp_path))
+    with pytest.raises(MissingTableError, match="observations"):
+        queries.ingest_clinical_tables(spark, str(tmp_path))
