@@ -10,10 +10,13 @@ only model parameters reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
+                                       LogisticRegressionModel, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,42 +38,53 @@ def _weighted(train: DataFrame, weights: DataFrame) -> DataFrame:
     return train.join(F.broadcast(weights.select("label", F.col("weight").alias("_w"))), "label", "left")
 
 
-def fit_logistic(train: DataFrame, weights: DataFrame, n_train: int, *,
-                 features_col: str = "scaled", c: float = 1.0, max_iter: int = 1000,
-                 tol: float = 1e-10):
+def logistic_estimator(n_train: int, *, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
+                       features_col: str = "_vec") -> LogisticRegression:
     """Minimise ``c * sum(w * logloss) + ||b||^2 / 2`` (intercept unpenalised).
 
     MLlib averages the weighted loss over ``sum(w)``, which for balanced
     weights equals ``n_train``, so the penalty maps to ``regParam = 1 / (c * n_train)``.
     Features are already standardised, hence ``standardization=False``.
     """
-    data = _with_vector(_weighted(train, weights), features_col)
-    lr = LogisticRegression(featuresCol="_vec", labelCol="label", weightCol="_w",
-                            maxIter=max_iter, regParam=1.0 / (c * max(n_train, 1)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            tol=tol, family="binomial")
-    return lr.fit(data)
+    return LogisticRegression(featuresCol=features_col, labelCol="label", weightCol="_w",
+                              maxIter=max_iter, regParam=1.0 / (c * max(n_train, 1)),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              tol=tol, family="binomial")
 
 
-def fit_forest(train: DataFrame, weights: DataFrame, *, features_col: str = "features",
-               num_trees: int = 100, max_depth: int = 10, features_per_split: int = 4,
-               seed: int = SEED):
+def forest_estimator(*, num_trees: int = 100, max_depth: int = 10, features_per_split: int = 4,
+                     seed: int = SEED) -> RandomForestClassifier:
     """Class-weighted random forest; codes are plain numbers (no category metadata)."""
-    data = _with_vector(_weighted(train, weights), features_col)
-    rf = RandomForestClassifier(featuresCol="_vec", labelCol="label", weightCol="_w",
-                                numTrees=num_trees, maxDepth=max_depth,
-                                featureSubsetStrategy=str(features_per_split), seed=seed,
-                                maxBins=FOREST_MAX_BINS, impurity="gini")
-    return rf.fit(data)
+    return RandomForestClassifier(featuresCol="_vec", labelCol="label", weightCol="_w",
+                                  numTrees=num_trees, maxDepth=max_depth,
+                                  featureSubsetStrategy=str(features_per_split), seed=seed,
+                                  maxBins=FOREST_MAX_BINS, impurity="gini")
 
 
-def fit_boosted(train: DataFrame, *, features_col: str = "features", rounds: int = 100,
-                max_depth: int = 5, step: float = 0.1, seed: int = SEED):
+def boosted_estimator(*, rounds: int = 100, max_depth: int = 5, step: float = 0.1,
+                      seed: int = SEED) -> GBTClassifier:
     """Unweighted gradient-boosted trees with logistic loss."""
-    data = _with_vector(train, features_col)
-    gbt = GBTClassifier(featuresCol="_vec", labelCol="label", maxIter=rounds, maxDepth=max_depth,
-                        stepSize=step, seed=seed, lossType="logistic", maxBins=FOREST_MAX_BINS)
-    return gbt.fit(data)
+    return GBTClassifier(featuresCol="_vec", labelCol="label", maxIter=rounds, maxDepth=max_depth,
+                         stepSize=step, seed=seed, lossType="logistic", maxBins=FOREST_MAX_BINS)
+
+
+def settings_digest(estimator) -> str:
+    """Short digest of every parameter value of an estimator."""
+    items = sorted((p.name, repr(v)) for p, v in estimator.extractParamMap().items())
+    return hashlib.sha1(repr(items).encode("utf-8")).hexdigest()[:12]
+
+
+def fit_logistic(train: DataFrame, weights: DataFrame, n_train: int, *,
+                 features_col: str = "scaled", **settings):
+    return logistic_estimator(n_train, **settings).fit(_with_vector(_weighted(train, weights), features_col))
+
+
+def fit_forest(train: DataFrame, weights: DataFrame, *, features_col: str = "features", **settings):
+    return forest_estimator(**settings).fit(_with_vector(_weighted(train, weights), features_col))
+
+
+def fit_boosted(train: DataFrame, *, features_col: str = "features", **settings):
+    return boosted_estimator(**settings).fit(_with_vector(train, features_col))
 
 
 def score(model, rows: DataFrame, features_col: str, keep: Sequence[str] = ("Id", "label")) -> DataFrame:
@@ -95,3 +109,38 @@ def fit_concurrently(fits: dict, max_workers: int = 8) -> dict:
     with ThreadPoolExecutor(max_workers=min(len(fits), max_workers)) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
         return {name: future.result() for name, future in futures.items()}
+
+
+MODEL_CLASSES = {
+    "logistic_regression": LogisticRegressionModel,
+    "random_forest": RandomForestClassificationModel,
+    "gradient_boosting": GBTClassificationModel,
+}
+
+
+def input_fingerprint(df: DataFrame, columns: Sequence[str]) -> str:
+    """Order-independent checksum of the rows (one aggregation job)."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 61):x}"
+
+
+def _model_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
+def fit_or_load(spark: SparkSession, name: str, path: str, fit):
+    """Load the model saved at ``path`` or fit it and save it there.
+
+    Paths carry a checksum of the training input and the settings, so a
+    saved model is only reused for the same data, and a job restarted after
+    a failure skips the fits that already finished.
+    """
+    if _model_exists(spark, path):
+        return MODEL_CLASSES[name].load(path)
+    model = fit()
+    model.write().overwrite().save(path)
+    return model

@@ -422,18 +422,24 @@ class FittedModels:
         self.train = self.model_input.where(F.col("split") == "train")
         self.test = self.model_input.where(F.col("split") == "test")
         self.weights = PR.class_weights(self.model_input)
+        fingerprint = MD.input_fingerprint(self.model_input, ["Id", "label", "split", "features"])
+        store = output_dir(spark, data_dir, "models", fingerprint)
         fits = {}
         if "logistic_regression" in which:
             means, stds = PR.standardisation(self.model_input)
             self.scaled = PR.scale_features(self.model_input, means, stds)
             n_train = self.train.count()
             scaled_train = self.scaled.where(F.col("split") == "train")
-            fits["logistic_regression"] = lambda: MD.fit_logistic(scaled_train, self.weights, n_train)
+            fits["logistic_regression"] = (MD.logistic_estimator(n_train),
+                                           lambda: MD.fit_logistic(scaled_train, self.weights, n_train))
         if "random_forest" in which:
-            fits["random_forest"] = lambda: MD.fit_forest(self.train, self.weights)
+            fits["random_forest"] = (MD.forest_estimator(), lambda: MD.fit_forest(self.train, self.weights))
         if "gradient_boosting" in which:
-            fits["gradient_boosting"] = lambda: MD.fit_boosted(self.train)
-        self.models = MD.fit_concurrently(fits)
+            fits["gradient_boosting"] = (MD.boosted_estimator(), lambda: MD.fit_boosted(self.train))
+        self.models = MD.fit_concurrently({
+            name: (lambda name=name, est=est, fit=fit: MD.fit_or_load(
+                spark, name, f"{store}/{name}-{MD.settings_digest(est)}", fit))
+            for name, (est, fit) in fits.items()})
 
     def test_scores(self, name: str) -> DataFrame:
         if name == "logistic_regression":
