@@ -6,8 +6,8 @@ The current table is, for each patient, the rows of the newest batch that
 touched it.  Writing a batch again replaces the same folder, so replays
 after a failure leave the table unchanged.  Reading a patient's history
 only lists the buckets of the patients a batch touches, so a small batch
-does not scan the whole history; old versions can be compacted by writing
-:func:`current` to a new folder.
+does not scan the whole history; :func:`compact` folds all versions into
+one in a new folder, from which later batches continue.
 """
 
 from __future__ import annotations
@@ -48,3 +48,19 @@ def current(spark: SparkSession, root: str, key: str = "PATIENT") -> DataFrame:
     latest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
     columns = [c for c in versions.columns if c not in ("batch_id", BUCKET)]
     return versions.join(latest, [key, "batch_id"], "left_semi").select(*columns)
+
+
+def compact(spark: SparkSession, root: str, into: str, key: str = "PATIENT",
+            keep: str = "latest") -> int:
+    """Write ``root`` as one version under ``into``; returns its batch id.
+
+    ``keep="latest"`` keeps each key's newest version (tables whose versions
+    hold complete rows per key); ``keep="all"`` keeps every row (append logs
+    such as arrived cohort rows).  The single version carries the newest batch
+    id, so later batches continue on ``into`` exactly as on ``root``, which is
+    left as it is.
+    """
+    newest = int(spark.read.parquet(root).agg(F.max("batch_id")).first()[0])
+    rows = current(spark, root, key) if keep == "latest" else history(spark, root, newest).drop("batch_id")
+    write_version(rows, into, newest, key)
+    return newest

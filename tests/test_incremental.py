@@ -45,3 +45,17 @@ def test_merge_equals_full_build(spark, tmp_path):
     full = FT.build_feature_table(admission_cohort(every), patients, conditions, medications, procedures)
     assert got == sorted(map(tuple, full.collect()))
     assert len(got) == 5
+
+
+def test_compacted_table_continues_like_the_original(spark, tmp_path):
+    from carepath.streaming import versioned
+    enc, patients, conditions, medications, procedures = _frames(spark)
+    state, compacted = str(tmp_path / "state"), str(tmp_path / "compacted")
+    for i, rows in enumerate(BATCHES[:2]):
+        merge_encounter_batch(spark, state, i, enc(rows), patients, conditions, medications, procedures)
+    versioned.compact(spark, f"{state}/cohort", f"{compacted}/cohort", keep="all")
+    versioned.compact(spark, f"{state}/features", f"{compacted}/features", keep="latest")
+    merge_encounter_batch(spark, state, 2, enc(BATCHES[2]), patients, conditions, medications, procedures)
+    merge_encounter_batch(spark, compacted, 2, enc(BATCHES[2]), patients, conditions, medications, procedures)
+    assert sorted(map(tuple, current_feature_table(spark, compacted).collect())) == \
+        sorted(map(tuple, current_feature_table(spark, state).collect()))
