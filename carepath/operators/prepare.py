@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from .cohort import LABEL
 from .features import CATEGORY_COLUMNS, FEATURE_COLUMNS
+from .joins import lookup_join
 from .selection import SEED, at_or_below, kth_smallest, seeded_hash
 
 UNKNOWN_CATEGORY = "unknown"
 TEST_FRACTION_DENOMINATOR = 5          # test share 1/5, i.e. an 80/20 split
-CODE_BROADCAST_MAX_ROWS = 100_000
-CODE_SALT_BUCKETS = 64
 NUMERIC_FEATURES = tuple(c for c in FEATURE_COLUMNS if c not in CATEGORY_COLUMNS)
 VECTOR_COLUMNS = (*NUMERIC_FEATURES, "GENDER_CODE", "RACE_CODE", "ETHNICITY_CODE")
 VECTOR_FEATURE_NAMES = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS)
@@ -39,25 +38,6 @@ def category_codes(features: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
     return distinct.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, *, table_rows: int | None = None,
-                max_broadcast_rows: int = CODE_BROADCAST_MAX_ROWS,
-                salt_buckets: int = CODE_SALT_BUCKETS) -> DataFrame:
-    """Left-join a lookup table whose key values may be heavily repeated in ``rows``.
-
-    A few category values carry most rows, so a shuffle join on them would
-    send most rows to a few tasks.  The table is counted first (unless
-    ``table_rows`` is given): up to ``max_broadcast_rows`` rows it is
-    broadcast; beyond that each row gets a salt and the table is replicated
-    once per salt.
-    """
-    n = table.count() if table_rows is None else table_rows
-    if n <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), on, "left")
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_rows.join(salted_table, [on, "_salt"], "left").drop("_salt")
-
-
 def encode_categories(features: DataFrame, codes: DataFrame,
                       columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Add ``<COLUMN>_CODE`` for each categorical column (null looked up as 'unknown')."""

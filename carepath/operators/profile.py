@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import elapsed_days
+from .joins import flag_unmatched_keys
 from ..sources.schemas import NULL_TOKENS
 
 STANDARD_CLASSES = ("wellness", "ambulatory", "outpatient", "urgentcare", "emergency", "inpatient")
@@ -122,26 +123,23 @@ def encounter_issues(encounters: DataFrame, patients: DataFrame,
                      classes: Sequence[str] = STANDARD_CLASSES) -> DataFrame:
     """Every encounter defect as an ``issues`` array (empty when the row is clean).
 
-    Known patient keys are found by pre-aggregating the encounters' distinct
-    patient values against ``patients`` and joining that flag back; AQE
-    splits the join partition of a hot patient value.
+    Unknown patient values are found among the distinct patient values first
+    and joined back through a size-checked lookup, so the placeholder
+    patient's many encounters never meet in one join task.
     """
-    refs = encounters.select("PATIENT").where(F.col("PATIENT").isNotNull()).distinct()
-    known = (refs.join(patients.select(F.col("Id").alias("PATIENT")), "PATIENT", "left_semi")
-             .withColumn("_known", F.lit(True)))
-    flagged = encounters.join(known, "PATIENT", "left")
+    flagged = flag_unmatched_keys(encounters, "PATIENT", patients, "Id", "_unknown")
     start, stop, cls = F.col("START"), F.col("STOP"), F.col("ENCOUNTERCLASS")
     checks = [
         ("start_missing", start.isNull()),
         ("stop_missing", stop.isNull()),
         ("stop_before_start", start.isNotNull() & stop.isNotNull() & (stop < start)),
-        ("unknown_patient", F.col("_known").isNull()),
+        ("unknown_patient", F.col("_unknown") | F.col("PATIENT").isNull()),
         ("class_missing", cls.isNull()),
         ("class_nonstandard", cls.isNotNull() & ~cls.isin(*classes)),
     ]
     issues = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                       lambda x: x.isNotNull())
-    return flagged.withColumn("issues", issues).drop("_known")
+    return flagged.withColumn("issues", issues).drop("_unknown")
 
 
 def encounter_issue_rows(flagged: DataFrame) -> DataFrame:

@@ -12,23 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import flag_unmatched_keys
 from .encounter_stream import read_encounter_stream, run_available
 
 COLUMNS = ("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS")
 
 
 def quarantine_reasons(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    known = patients.select(F.col("Id").alias("PATIENT")).distinct().withColumn("_known", F.lit(True))
-    flagged = rows.join(known, "PATIENT", "left")
+    flagged = flag_unmatched_keys(rows, "PATIENT", patients, "Id", "_unknown")
     start, stop = F.col("START"), F.col("STOP")
     checks = [
         ("start_missing", start.isNull()),
         ("stop_before_start", start.isNotNull() & stop.isNotNull() & (stop < start)),
         ("class_missing", F.col("ENCOUNTERCLASS").isNull()),
-        ("unknown_patient", F.col("_known").isNull()),
+        ("unknown_patient", F.col("_unknown") | F.col("PATIENT").isNull()),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
-    return flagged.withColumn("reasons", reasons).drop("_known")
+    return flagged.withColumn("reasons", reasons).drop("_unknown")
 
 
 def run_encounter_ingest(spark: SparkSession, source_dir: str, patients: DataFrame,
