@@ -33,8 +33,10 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
     def only_touched(df: DataFrame, key: str = "PATIENT") -> DataFrame:
         return df.join(touched.withColumnRenamed("PATIENT", key), key, "left_semi")
 
+    touched_procedures = procedures.join(timeline.select(F.col("Id").alias("ENCOUNTER")), "ENCOUNTER",
+                                         "left_semi")
     rows = FT.feature_rows(timeline, only_touched(patients, "Id"), only_touched(conditions),
-                           only_touched(medications), procedures, keep_last=True)
+                           only_touched(medications), touched_procedures, keep_last=True)
     table = FT.zero_filled_features(rows, extra=("is_last",))
     versioned.write_version(table, table_root, batch_id)
 
