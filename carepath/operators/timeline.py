@@ -46,7 +46,8 @@ def ordered_neighbours(df: DataFrame, key: str | Sequence[str], ts: str, tie: st
                        rank_col: str = "rank_in_key", next_col: str = "next_ts",
                        has_next_col: str = "has_next",
                        key_attributes: DataFrame | None = None,
-                       bucket_us: int = DAY_US) -> DataFrame:
+                       bucket_us: int = DAY_US, strategy: str = "day_buckets",
+                       range_partitions: int | None = None) -> DataFrame:
     """Position of each row in its key's timeline and the time of the next row.
 
     Order within a key is ``ts`` ascending with nulls last, then ``tie``
@@ -58,10 +59,26 @@ def ordered_neighbours(df: DataFrame, key: str | Sequence[str], ts: str, tie: st
     ``key_attributes`` (one row per key, keyed by the same column names) is
     joined onto the per-bucket summary and so reaches every row without a
     row-level join on a possibly hot key.
+
+    ``strategy="day_buckets"`` (the default) buckets each key's rows by day;
+    ``strategy="range"`` uses Spark's range partitions of the full order as
+    buckets instead, which also splits a single day or timestamp holding a
+    large share of all rows, at the cost of a sampling pass.
     """
     keys = _keys(key)
+    if strategy == "range":
+        # Range partitions over the unique order (key, null flag, ts, tie), with
+        # boundaries sampled by Spark: each partition is a contiguous stretch of
+        # the global order, so even rows sharing one timestamp are split.
+        ranged = df.repartitionByRange(range_partitions or df.sparkSession.sparkContext.defaultParallelism,
+                                       *[F.col(k) for k in keys], F.col(ts).isNull(), F.col(ts), F.col(tie))
+        bucketed = ranged.withColumns({_BN: F.lit(False), _BD: F.spark_partition_id().cast("bigint"),
+                                       _BP: F.lit("")})
+    elif strategy == "day_buckets":
+        bucketed = df.withColumns(timeline_bucket_columns(ts, tie, bucket_us))
+    else:
+        raise ValueError(f"unknown strategy '{strategy}'")
     bcols = keys + [_BN, _BD, _BP]
-    bucketed = df.withColumns(timeline_bucket_columns(ts, tie, bucket_us))
     w_in = Window.partitionBy(*bcols).orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc())
     inner = bucketed.withColumns({
         _RN: F.row_number().over(w_in),

@@ -46,3 +46,24 @@ def test_hot_key_is_split_across_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_range_strategy_splits_one_hot_timestamp(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # A third of the rows share one key and one timestamp.
+        df = _rows(spark).withColumn("t", F.when(F.col("key") == "hot", F.lit(dt.datetime(2020, 5, 5)))
+                                     .otherwise(F.col("t")).cast("timestamp_ntz"))
+        ranked = ordered_neighbours(df, "key", "t", "id", strategy="range", range_partitions=16)
+        assert _largest_share(ranked) < 0.15
+        got = {r["id"]: r["rank_in_key"] for r in ranked.where("key = 'hot'").collect()}
+        assert sorted(got.values()) == list(range(1, 10001))
+        assert [i for i, _ in sorted(got.items(), key=lambda kv: kv[1])] == sorted(got)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -55,3 +55,11 @@ def test_count_events_before_match_brute_force(spark):
             cut = t - datetime.timedelta(days=3)
             want = sum(1 for _, k2, t2 in present if k2 == key and (t2 <= cut if inclusive else t2 < cut))
             assert got[rid] == want
+
+
+def test_range_strategy_matches_brute_force(spark):
+    rows = _rows(seed=21)
+    df = spark.createDataFrame(rows, "id string, key string, t timestamp_ntz").repartition(5)
+    got = {r["id"]: (r["rank_in_key"], r["next_ts"], r["has_next"])
+           for r in ordered_neighbours(df, "key", "t", "id", strategy="range", range_partitions=9).collect()}
+    assert got == _brute_neighbours(rows)
