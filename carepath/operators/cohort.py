@@ -36,18 +36,21 @@ def admission_cohort(encounters: DataFrame, classes: Sequence[str] = COHORT_CLAS
 
 
 def ranked_cohort(cohort: DataFrame, *, key_attributes: DataFrame | None = None,
-                  bucket_us: int = DAY_US) -> DataFrame:
-    """Cohort rows with ``rank_in_patient``, ``NEXT_ADMISSION`` and ``has_next``."""
+                  bucket_us: int = DAY_US, strategy: str = "day_buckets") -> DataFrame:
+    """Cohort rows with ``rank_in_patient``, ``NEXT_ADMISSION`` and ``has_next``.
+
+    ``strategy`` chooses the skew-safe ordering (see ``ordered_neighbours``).
+    """
     return ordered_neighbours(cohort, "PATIENT", "START", "Id",
                               rank_col="rank_in_patient", next_col="NEXT_ADMISSION",
                               has_next_col="has_next", key_attributes=key_attributes,
-                              bucket_us=bucket_us)
+                              bucket_us=bucket_us, strategy=strategy)
 
 
 def label_admissions(cohort: DataFrame, *, window_days: int = READMIT_WINDOW_DAYS,
                      keep_last: bool = False, label_col: str = LABEL,
                      key_attributes: DataFrame | None = None,
-                     bucket_us: int = DAY_US) -> DataFrame:
+                     bucket_us: int = DAY_US, strategy: str = "day_buckets") -> DataFrame:
     """Label each cohort admission by readmission within ``window_days``.
 
     Adds ``NEXT_ADMISSION``, ``DAYS_TO_NEXT`` (floored whole days from
@@ -55,7 +58,7 @@ def label_admissions(cohort: DataFrame, *, window_days: int = READMIT_WINDOW_DAY
     ``is_last``.  With ``keep_last=False`` the last row of each patient is
     dropped, leaving the index admissions.
     """
-    ranked = ranked_cohort(cohort, key_attributes=key_attributes, bucket_us=bucket_us)
+    ranked = ranked_cohort(cohort, key_attributes=key_attributes, bucket_us=bucket_us, strategy=strategy)
     days = elapsed_days(F.col("STOP"), F.col("NEXT_ADMISSION"))
     out = ranked.withColumns({
         "DAYS_TO_NEXT": days,

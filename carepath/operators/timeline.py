@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import DAY_US, epoch_us, floor_div
+from ..session import checkpoint_root
 
 _BN, _BD, _BP = "_tl_null", "_tl_bucket", "_tl_prefix"
 _RN, _NTS, _NTIE = "_tl_rn", "_tl_next_ts", "_tl_next_tie"
@@ -63,7 +64,8 @@ def ordered_neighbours(df: DataFrame, key: str | Sequence[str], ts: str, tie: st
     ``strategy="day_buckets"`` (the default) buckets each key's rows by day;
     ``strategy="range"`` uses Spark's range partitions of the full order as
     buckets instead, which also splits a single day or timestamp holding a
-    large share of all rows, at the cost of a sampling pass.
+    large share of all rows, at the cost of a sampling pass and one
+    checkpoint of the bucketed rows.
     """
     keys = _keys(key)
     if strategy == "range":
@@ -72,8 +74,11 @@ def ordered_neighbours(df: DataFrame, key: str | Sequence[str], ts: str, tie: st
         # the global order, so even rows sharing one timestamp are split.
         ranged = df.repartitionByRange(range_partitions or df.sparkSession.sparkContext.defaultParallelism,
                                        *[F.col(k) for k in keys], F.col(ts).isNull(), F.col(ts), F.col(tie))
+        # The partition id becomes a stored column once (a reliable checkpoint),
+        # so every later branch of the plan sees the same bucket for a row.
+        checkpoint_root(df.sparkSession)
         bucketed = ranged.withColumns({_BN: F.lit(False), _BD: F.spark_partition_id().cast("bigint"),
-                                       _BP: F.lit("")})
+                                       _BP: F.lit("")}).checkpoint(eager=True)
     elif strategy == "day_buckets":
         bucketed = df.withColumns(timeline_bucket_columns(ts, tie, bucket_us))
     else:

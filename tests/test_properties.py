@@ -31,3 +31,14 @@ def test_index_admissions_are_cohort_minus_patients(spark, sf001):
     prior = q.prior_admissions(spark, sf001)
     assert prior.where("PRIOR_ADMITS_30 > PRIOR_ADMITS_90 OR PRIOR_ADMITS_90 > PRIOR_ADMITS_180 "
                        "OR PRIOR_ADMITS_180 > PRIOR_ADMITS_365").count() == 0
+
+
+def test_range_ordering_gives_the_same_labels(spark, sf001):
+    from carepath.operators.cohort import admission_cohort, label_admissions
+    from carepath.sources.loader import read_table
+    enc = read_table(spark, sf001, "encounters", ["Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS"])
+    cohort = admission_cohort(enc)
+    cols = ["Id", "NEXT_ADMISSION", "DAYS_TO_NEXT", "READMITTED_30", "is_last", "rank_in_patient"]
+    day = rows_of(label_admissions(cohort, keep_last=True).select(*cols))
+    ranged = rows_of(label_admissions(cohort, keep_last=True, strategy="range").select(*cols))
+    assert day == ranged
