@@ -210,3 +210,12 @@ def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, size: in
                    & (F.col("x.component") != F.col("y.component"))
                    & (most * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of :func:`near_duplicates`, all columns as they are.
+
+    Rows that repeat a kept ``doc_id`` stay, and so do rows without one.
+    """
+    copies = near_duplicates(docs, shingle_words, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import benchmark_passages
+from .fingerprints import compare_with_edits
 from .languages import fit_centroids, identify_languages
+from .lm_scoring import cross_entropy_difference, fit_models
 from .near_duplicates import near_duplicates
+from .personal_data import fit_field, personal_data
+from .pieces import decode, encode, load_pieces
+from .substring_dedup import remove_repeated_passages
 from .toxicity import fit_toxicity, sample_labels, score_toxicity
 
 
@@ -40,3 +48,50 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, with a quarter of the documents held out of the training."""
     docs = _table(spark, data_dir, "documents")
     return identify_languages(docs, fit_centroids(docs.where(~_held_out(4, 2))), {"held_out": _held_out(4, 2)})
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited copy, and their likeness."""
+    return compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a passage of a benchmark item, a row per document and item."""
+    return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has, as counts and a digest."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the pattern matches, and all spans as text."""
+    found = personal_data(_table(spark, data_dir, "documents"), fit_field())
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, kinds),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-entropy difference of every document between labelled good text and the whole corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
+    return cross_entropy_difference(docs, fit_models(docs.join(good, "doc_id", "left")))
+
+
+def vocabulary(model_file: str | None = None) -> dict:
+    """Pieces of a SentencePiece model file, by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
+    return load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and whether they decode to its text."""
+    pieces = vocabulary()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    return decode(encode(docs, pieces), pieces).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.xxhash64("decoded") == F.col("digest")).alias("restored"))

@@ -105,6 +105,23 @@ def sample_labels(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
     return labels if n <= rows else labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * rows / n))
 
 
+def _scores(data: np.ndarray, at: np.ndarray, fitted: dict) -> np.ndarray:
+    row, feature = contained(data, at, fitted["place"])
+    total = fitted["bias"] + np.bincount(row, fitted["weights"][feature], minlength=len(at) - 1)
+    return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+
+
+def drop_toxic(docs: DataFrame, model: dict) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, all columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, at in text_slices(batches):
+            yield part.filter(pa.array(_scores(data, at, shared.value) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_toxicity(docs: DataFrame, model: dict, keep: dict[str, Column] | None = None) -> DataFrame:
     """``doc_id``, the columns of ``keep``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5) for every row.
 
@@ -116,11 +133,8 @@ def score_toxicity(docs: DataFrame, model: dict, keep: dict[str, Column] | None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for part, data, at in text_slices(batches, "_text"):
-            row, feature = contained(data, at, fitted["place"])
-            total = fitted["bias"] + np.bincount(row, fitted["weights"][feature], minlength=part.num_rows)
-            score = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
+            score = _scores(data, at, shared.value)
             yield pa.RecordBatch.from_arrays([part.column(c) for c in others]
                                              + [pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                                              [*others, "score", "predicted"])
