@@ -81,10 +81,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     an id, each is returned and the smallest of their texts is the one that the
     document before them meets.
     """
-    rows = docs.select(F.col("doc_id"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below need the same two columns by the same key, so Spark shuffles the texts once.
+    rows = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     keys = rows.groupBy("key").agg(F.max(F.char_length("text")).alias("n"))
     order = following(keys, "key").select("key", F.col("before_key").alias("before"), F.col("before_n").alias("n"))
-    heads = (rows.select("key", "text").join(order, "key")
+    heads = (rows.join(order, "key")
              .select(F.col("before").alias("key"), F.struct(
                  F.substring("text", F.lit(1), F.floor(F.col("n") / 3).cast("int")).alias("head"),
                  paragraph_digests(F.col("text")).alias("digests")).alias("next"))
@@ -92,7 +93,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     n, cut = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next.head", F.lit(1), cut))
     out = (rows.join(heads, "key")
-           .select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"),
+           .select(F.when(F.col("key") != _NO_ID, F.col("key")).alias("doc_id"), n.cast("bigint").alias("n_chars"), edited.alias("edited"),
                    paragraph_digests(F.col("text")).alias("own"), F.col("next.digests").alias("next"))
            .select("*", paragraph_digests(F.col("edited")).alias("new"))
            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("own")).alias("fingerprint"),
