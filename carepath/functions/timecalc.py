@@ -1,7 +1,7 @@
 """Zone-free time arithmetic on wall-clock timestamps.
 
-Durations are measured in microseconds between ``timestamp_ntz`` values, which
-does not depend on the session time zone, and whole days are floored
+Durations are differences of wall-clock microseconds, counted from the date and
+the time of day, so that no clock change of the session's time zone enters, and whole days are floored
 (toward minus infinity) in exact integer arithmetic: 23 hours is day 0,
 47 hours is day 1 and minus one hour is day -1.
 """
@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 DAY_US = 86_400_000_000
 
 
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as a zone-free timestamp."""
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def as_ntz(col: Column) -> Column:
     """Dates become their midnight; timestamps keep their wall clock."""
     return col.cast("timestamp_ntz")
@@ -26,7 +21,10 @@ def as_ntz(col: Column) -> Column:
 
 def epoch_us(col: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 wall clock (bigint)."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), as_ntz(col))
+    t = as_ntz(col)
+    second = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    minute = F.unix_date(t.cast("date")).cast("bigint") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minute * 60_000_000 + second
 
 
 def floor_div(num: Column, den: int) -> Column:
@@ -37,7 +35,7 @@ def floor_div(num: Column, den: int) -> Column:
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, floored; null if either is null."""
-    return floor_div(F.timestamp_diff("MICROSECOND", as_ntz(start), as_ntz(end)), DAY_US)
+    return floor_div(epoch_us(end) - epoch_us(start), DAY_US)
 
 
 def weekday_monday0(col: Column) -> Column:

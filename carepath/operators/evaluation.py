@@ -30,11 +30,6 @@ APPROX_BINS = 1000
 _B = "_sw_bucket"
 
 
-def score_bucket(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
-    """Monotone bucket of a score; probabilities spread over ``buckets`` ranges."""
-    return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
 def quantile_buckets(df: DataFrame, order_col: str, buckets: int = SCORE_BUCKETS,
                      accuracy: int = 10_000) -> DataFrame:
     """Add a bucket index that is monotone in ``order_col`` and balanced by rank.
@@ -274,9 +269,23 @@ def classification_report(cells: DataFrame, group_cols: Sequence[str] = ()) -> D
 
 def binned_roc_auc(scored: DataFrame, bins: int = APPROX_BINS, group_cols: Sequence[str] = (),
                    label_col: str = "label", score_col: str = "score") -> DataFrame:
-    """ROC area over at most ``bins`` score ranges: a fixed-size summary of any score table."""
+    """ROC area over at most ``bins`` score ranges: a fixed-size summary of any score table.
+
+    Ranges are cut at approximate quantiles of the positives' and of the
+    negatives' scores, so each holds about two ``bins``-ths of either class
+    however crowded the scores are; larger ties have a range of their own.
+    """
     g = list(group_cols)
-    binned = scored.withColumn(score_col, score_bucket(F.col(score_col), bins).cast("double"))
+    each = max(bins // 2 - 1, 1)
+    at = [i / (each + 1) for i in range(1, each + 1)]
+    cuts = scored.agg(*[F.percentile_approx(F.when(F.col(label_col) == k, F.col(score_col)), at, 10 * bins).alias(f"q{k}")
+                        for k in (0, 1)]).first()
+    splits = [float("-inf"), *sorted({float(v) for q in cuts for v in q or []}), float("inf")]
+    if len(splits) > 2:
+        binned = Bucketizer(splits=splits, inputCol=score_col, outputCol=_B, handleInvalid="keep").transform(scored)
+    else:
+        binned = scored.withColumn(_B, F.lit(0.0))
+    binned = binned.drop(score_col).withColumnRenamed(_B, score_col)
     sweep = threshold_sweep(binned, g, label_col, score_col)
     return _auc_summary(sweep, g).select(*g, "positives", "negatives",
                                          F.col("thresholds").alias("bins"),

@@ -150,8 +150,8 @@ def encounter_issue_rows(flagged: DataFrame) -> DataFrame:
 def observation_value_profile(observations: DataFrame) -> DataFrame:
     """Per observation code: how much of ``VALUE`` is usable as a number.
 
-    ``numeric_rows`` counts values that parse as a number after trimming
-    spaces; ``token_rows`` values that are a missing-value token (``NA``, empty
+    ``numeric_rows`` counts values other than missing-value tokens that parse
+    as a number after trimming spaces; ``token_rows`` values that are a missing-value token (``NA``, empty
     and the like, after trimming); ``padded_rows`` values with leading or
     trailing spaces; ``null_rows`` null values.  ``min_value`` and
     ``max_value`` range over the parsed numbers.  Codes are pre-aggregated
@@ -159,7 +159,7 @@ def observation_value_profile(observations: DataFrame) -> DataFrame:
     """
     value = F.col("VALUE")
     trimmed = F.trim(value)
-    number = F.expr("try_cast(trim(VALUE) AS DOUBLE)")
+    number = F.when(~trimmed.isin(*NULL_TOKENS), F.expr("try_cast(trim(VALUE) AS DOUBLE)"))
     agg = observations.groupBy("CODE").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(value.isNull(), 1)).alias("null_rows"),

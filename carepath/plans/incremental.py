@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as FT
-from ..operators.cohort import admission_cohort
 from ..streaming import versioned
 
 
@@ -24,11 +23,7 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
                           procedures: DataFrame) -> None:
     """Merge one batch of encounters into the versioned feature table under ``state_dir``."""
     cohort_root, table_root = f"{state_dir}/cohort", f"{state_dir}/features"
-    versioned.write_version(admission_cohort(encounters), cohort_root, batch_id)
-    touched = spark.read.parquet(f"{cohort_root}/batch_id={batch_id}").select("PATIENT").distinct()
-    buckets = versioned.touched_buckets(spark, cohort_root, batch_id)
-    timeline = versioned.history(spark, cohort_root, batch_id, buckets).drop("batch_id").join(
-        touched, "PATIENT", "left_semi")
+    touched, timeline = versioned.record_encounters(spark, encounters, cohort_root, batch_id)
 
     def only_touched(df: DataFrame, key: str = "PATIENT") -> DataFrame:
         return df.join(touched.withColumnRenamed("PATIENT", key), key, "left_semi")
@@ -38,7 +33,7 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
     rows = FT.feature_rows(timeline, only_touched(patients, "Id"), only_touched(conditions),
                            only_touched(medications), touched_procedures, keep_last=True)
     table = FT.zero_filled_features(rows, extra=("is_last",))
-    versioned.write_version(table, table_root, batch_id)
+    versioned.write_version(versioned.with_emptied(table, touched), table_root, batch_id)
 
 
 def current_feature_table(spark: SparkSession, state_dir: str) -> DataFrame:

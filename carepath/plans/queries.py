@@ -20,7 +20,7 @@ from ..operators import features as FT
 from ..operators import models as MD
 from ..operators import prepare as PR
 from ..operators import profile as PF
-from ..session import output_dir
+from ..session import output_dir, run_dir
 from ..sources.ingest import ingest_tables
 from ..sources.loader import read_table
 from ..sources.schemas import TABLE_NAMES
@@ -172,8 +172,8 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (encounter, defect) pair; defective encounters are written to a quarantine table."""
     flagged = PF.encounter_issues(_encounters(spark, data_dir), read_table(spark, data_dir, "patients", ["Id"]))
-    path = output_dir(spark, data_dir, "quarantine", "encounters")
-    flagged.where(F.size("issues") > 0).write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "quarantine", "encounters")
+    flagged.where(F.size("issues") > 0).write.parquet(path)
     return PF.encounter_issue_rows(spark.read.parquet(path))
 
 
@@ -265,8 +265,8 @@ def point_in_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modelling table, write it and return the written copy."""
-    path = output_dir(spark, data_dir, "feature_table")
-    FT.zero_filled_features(_feature_rows(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "feature_table")
+    FT.zero_filled_features(_feature_rows(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -280,8 +280,8 @@ def point_in_time_feature_table(spark: SparkSession, data_dir: str) -> DataFrame
     rows = FT.feature_rows(_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
                            _medications(spark, data_dir, with_start=True), _procedures(spark, data_dir),
                            point_in_time=True)
-    path = output_dir(spark, data_dir, "feature_table_point_in_time")
-    FT.zero_filled_features(rows).write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "feature_table_point_in_time")
+    FT.zero_filled_features(rows).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -308,11 +308,10 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vectors with PATIENT and the stratified split, written once per run."""
-    features = write_feature_table(spark, data_dir)
-    vectors = PR.feature_vectors(_encoded(features)).join(features.select("Id", "PATIENT"), "Id")
-    path = output_dir(spark, data_dir, "model_input")
-    PR.stratified_split(vectors).write.mode("overwrite").parquet(path)
+    """Feature vectors with the stratified split, written once per run."""
+    vectors = PR.feature_vectors(_encoded(write_feature_table(spark, data_dir)))
+    path = run_dir(spark, data_dir, "model_input")
+    PR.stratified_split(vectors).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -492,8 +491,8 @@ def ranked_importances(importances: DataFrame, k: int = 10) -> DataFrame:
 
 def write_model_scores(spark: SparkSession, data_dir: str, fm: FittedModels | None = None) -> DataFrame:
     fm = fm or FittedModels(spark, data_dir)
-    path = output_dir(spark, data_dir, "model_scores")
-    fm.long_scores().write.mode("overwrite").parquet(path)
+    path = run_dir(spark, data_dir, "model_scores")
+    fm.long_scores().write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +43,7 @@ def build_session(app_name: str = "carepath", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``.
 
     On a cluster this setting must name storage every executor can reach.
     Only a local-mode session without the setting gets a fresh private folder
@@ -50,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     run.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     app = sc.applicationId
@@ -78,3 +79,8 @@ def dataset_tag(data_dir: str) -> str:
 def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for a written table derived from ``data_dir``."""
     return "/".join([checkpoint_root(spark), "carepath", dataset_tag(data_dir), *parts])
+
+
+def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder for a table of this run only: results of earlier runs on the same input stay readable."""
+    return output_dir(spark, data_dir, *parts, uuid.uuid4().hex)

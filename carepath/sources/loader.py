@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from .schemas import NULL_TOKENS, SCHEMAS, TABLE_NAMES
 
@@ -21,18 +20,17 @@ from .schemas import NULL_TOKENS, SCHEMAS, TABLE_NAMES
 class MissingTableError(FileNotFoundError):
     """A clinical table is absent from the input folder."""
 
-    def __init__(self, table: str, folder: str, cause: Exception | None = None):
+    def __init__(self, table: str, folder: str):
         super().__init__(f"clinical table '{table}' not found in folder '{folder}'")
         self.table = table
         self.folder = folder
-        self.__cause__ = cause
 
 
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.{fmt}"
 
 
-def _check_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,17 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str,
     if table not in SCHEMAS:
         raise KeyError(f"unknown clinical table '{table}'")
     path = table_path(data_dir, table, fmt)
-    if not _check_exists(spark, path):
+    if not path_exists(spark, path):
         raise MissingTableError(table, str(data_dir))
-    try:
-        if fmt == "csv":
-            raw = (spark.read.option("header", True).option("escape", '"')
-                   .option("inferSchema", False).csv(path))
-            raw = raw.select(*[nulls_for_tokens(F.col(c)).alias(c) for c in raw.columns])
-        else:
-            raw = spark.read.format(fmt).load(path)
-    except AnalysisException as exc:
-        raise MissingTableError(table, str(data_dir), exc) from exc
+    if fmt == "csv":
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+               .option("inferSchema", False).csv(path))
+        raw = raw.select(*[nulls_for_tokens(F.col(c)).alias(c) for c in raw.columns])
+    else:
+        raw = spark.read.format(fmt).load(path)
     if clean_tokens and fmt != "csv":
         raw = raw.select(*[
             nulls_for_tokens(F.col(f.name)).alias(f.name)
@@ -84,9 +79,3 @@ def read_table(spark: SparkSession, data_dir: str, table: str,
             for f in raw.schema.fields])
     return _typed(raw, table, columns)
 
-
-def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLE_NAMES,
-                fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {t: read_table(spark, data_dir, t, fmt=fmt) for t in tables}
-
-

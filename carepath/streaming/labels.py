@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cohort import LABEL, admission_cohort, label_admissions
+from ..operators.cohort import LABEL, label_admissions
 from . import versioned
 from .encounter_stream import read_encounter_stream, run_available
 
@@ -24,14 +24,9 @@ LABEL_COLUMNS = ("Id", "PATIENT", "NEXT_ADMISSION", "DAYS_TO_NEXT", LABEL)
 def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Store the batch's cohort rows and relabel the patients they belong to."""
     cohort_root, labels_root = f"{state_dir}/cohort", f"{state_dir}/labels"
-    arrived = admission_cohort(batch)
-    versioned.write_version(arrived, cohort_root, batch_id)
-    touched = spark.read.parquet(f"{cohort_root}/batch_id={batch_id}").select("PATIENT").distinct()
-    buckets = versioned.touched_buckets(spark, cohort_root, batch_id)
-    past = versioned.history(spark, cohort_root, batch_id, buckets).drop("batch_id")
-    timeline = past.join(touched, "PATIENT", "left_semi")
-    labelled = label_admissions(timeline, keep_last=True)
-    versioned.write_version(labelled.select(*LABEL_COLUMNS, "is_last"), labels_root, batch_id)
+    touched, timeline = versioned.record_encounters(spark, batch, cohort_root, batch_id)
+    labelled = label_admissions(timeline, keep_last=True).select(*LABEL_COLUMNS, "is_last")
+    versioned.write_version(versioned.with_emptied(labelled, touched), labels_root, batch_id)
 
 
 def current_labels(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cohort import COHORT_COLUMNS, admission_cohort
+from ..sources.loader import path_exists
+
 KEY_BUCKETS = 64
 BUCKET = "key_bucket"
 
@@ -24,6 +27,9 @@ def key_bucket(key: Column, buckets: int = KEY_BUCKETS) -> Column:
 
 
 def write_version(rows: DataFrame, root: str, batch_id: int, key: str = "PATIENT") -> None:
+    # A row of nulls, which every reader leaves out, gives even an empty version its schema.
+    empty = rows.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    rows = rows.where(F.col(key).isNotNull()).unionByName(empty)
     (rows.withColumn(BUCKET, key_bucket(F.col(key))).write.mode("overwrite")
      .partitionBy(BUCKET).parquet(f"{root}/batch_id={batch_id}"))
 
@@ -36,7 +42,7 @@ def touched_buckets(spark: SparkSession, root: str, batch_id: int) -> list[int]:
 
 def history(spark: SparkSession, root: str, up_to_batch: int, buckets: list[int] | None = None) -> DataFrame:
     """All versions up to ``up_to_batch``; with ``buckets``, only those key buckets are read."""
-    rows = spark.read.parquet(root).where(F.col("batch_id") <= up_to_batch)
+    rows = spark.read.parquet(root).where((F.col("batch_id") <= up_to_batch) & F.col("Id").isNotNull())
     if buckets is not None:
         rows = rows.where(F.col(BUCKET).isin(buckets))
     return rows.drop(BUCKET)
@@ -50,17 +56,52 @@ def current(spark: SparkSession, root: str, key: str = "PATIENT") -> DataFrame:
     return versions.join(latest, [key, "batch_id"], "left_semi").select(*columns)
 
 
+def record_encounters(spark: SparkSession, encounters: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's cohort rows; return the patients it touches and their whole current cohort.
+
+    An encounter that arrives again replaces its earlier version.  If it has
+    left the cohort or changed patient, it is marked as gone for the earlier
+    patient, who is touched too.  Of several rows of one ``Id`` in a batch the
+    one with the latest ``STOP`` counts.
+    """
+    rest = [c for c in COHORT_COLUMNS if c != "Id"]
+    newest = (encounters.where("Id IS NOT NULL").groupBy("Id")
+              .agg(F.max(F.struct("STOP", *[c for c in rest if c != "STOP"])).alias("x")).select("Id", *[f"x.{c}" for c in rest]))
+    arrived = admission_cohort(newest).withColumn("gone", F.lit(False))
+    if batch_id and path_exists(spark, root):
+        before = spark.read.parquet(root).where((F.col("batch_id") < batch_id) & ~F.col("gone")).select("Id", "PATIENT").distinct()
+        moved = (before.join(newest.select("Id"), "Id", "left_semi")
+                 .join(arrived.select("Id", "PATIENT"), ["Id", "PATIENT"], "left_anti").withColumn("gone", F.lit(True)))
+        arrived = arrived.unionByName(moved, allowMissingColumns=True)
+    write_version(arrived, root, batch_id)
+    touched = spark.read.parquet(f"{root}/batch_id={batch_id}").where("Id IS NOT NULL").select("PATIENT").distinct()
+    past = history(spark, root, batch_id, touched_buckets(spark, root, batch_id)).join(touched, "PATIENT", "left_semi")
+    current_rows = newest_rows(past, "PATIENT").where("NOT gone").select(*COHORT_COLUMNS)
+    return touched, current_rows
+
+
+def with_emptied(rows: DataFrame, touched: DataFrame, key: str = "PATIENT") -> DataFrame:
+    """``rows`` and, for every touched key that has none left, a row with only the key, which hides older versions."""
+    return rows.unionByName(touched.join(rows.select(key).distinct(), key, "left_anti"), allowMissingColumns=True)
+
+
+def newest_rows(versions: DataFrame, key: str) -> DataFrame:
+    """The newest version of each ``Id`` of each key, without ``batch_id``."""
+    values = [c for c in versions.columns if c not in (key, "Id", "batch_id")]
+    return versions.groupBy(key, "Id").agg(F.max_by(F.struct(*values), "batch_id").alias("x")).select(key, "Id", "x.*")
+
+
 def compact(spark: SparkSession, root: str, into: str, key: str = "PATIENT",
             keep: str = "latest") -> int:
     """Write ``root`` as one version under ``into``; returns its batch id.
 
     ``keep="latest"`` keeps each key's newest version (tables whose versions
-    hold complete rows per key); ``keep="all"`` keeps every row (append logs
-    such as arrived cohort rows).  The single version carries the newest batch
+    hold complete rows per key); ``keep="all"`` keeps the newest version of
+    every row (append logs such as arrived cohort rows).  The single version carries the newest batch
     id, so later batches continue on ``into`` exactly as on ``root``, which is
     left as it is.
     """
     newest = int(spark.read.parquet(root).agg(F.max("batch_id")).first()[0])
-    rows = current(spark, root, key) if keep == "latest" else history(spark, root, newest).drop("batch_id")
+    rows = current(spark, root, key) if keep == "latest" else newest_rows(history(spark, root, newest), key)
     write_version(rows, into, newest, key)
     return newest
