@@ -21,6 +21,7 @@ from .text import Words, mix, range_hashes, runs, signed, text_slices
 
 # Every difference modulo 31 occurs between two of these residues.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
+_NO_ID = -(1 << 63)
 
 
 def _positions(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
@@ -29,6 +30,11 @@ def _positions(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False) + np.repeat(bounds[:-1], counts)
 
 
+def _spots(part: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.Array:
+    """Version and word position in one number, which keeps the shuffled rows small."""
+    return pa.array((part.column("version").to_numpy().astype(np.int64)[row] << 32) | place)
+
+
 def _anchors(anchor_words: int):
     cover = np.zeros(PERIOD, dtype=bool)
     cover[list(COVER)] = True
@@ -40,10 +46,8 @@ def _anchors(anchor_words: int):
             row = words.rows[starts]
             place = starts - words.bounds[row]
             on = cover[place % PERIOD]
-            row = pa.array(row[on])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(hashes[on])), part.column("doc_id").take(row), part.column("version").take(row),
-                 pa.array(place[on].astype(np.int32))], ["anchor", "doc_id", "version", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(signed(hashes[on])), part.column("doc_id").take(pa.array(row[on])),
+                                              _spots(part, row[on], place[on])], ["anchor", "doc_id", "spot"])
     return run
 
 
@@ -60,10 +64,8 @@ def _passages(anchor_words: int, length: int):
             hashes = words.hashes()
             row = words.rows[starts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(range_hashes(hashes, starts, starts + length))),
-                 pa.array(signed(range_hashes(mix(hashes), starts, starts + length))),
-                 part.column("doc_id").take(pa.array(row)), part.column("version").take(pa.array(row)),
-                 pa.array((starts - words.bounds[row]).astype(np.int32))], ["hash_a", "hash_b", "doc_id", "version", "place"])
+                [pa.array(signed(range_hashes(hashes, starts, starts + length))), part.column("doc_id").take(pa.array(row)),
+                 _spots(part, row, starts - words.bounds[row])], ["passage", "doc_id", "spot"])
     return run
 
 
@@ -90,7 +92,8 @@ def _cut(length: int):
             covered = np.zeros(len(words.rows) + 1, dtype=np.int64)
             np.add.at(covered, starts, 1)
             np.add.at(covered, starts + length, -1)
-            removed = np.cumsum(covered)[:-1] > 0
+            copied = part.column("is_copy").to_numpy(zero_copy_only=False).astype(bool) & (np.diff(words.bounds) >= length)
+            removed = (np.cumsum(covered)[:-1] > 0) | copied[words.rows]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(words.bounds)),
                  pa.array(np.bincount(words.rows[removed], minlength=part.num_rows)), joined_words(words, at, ~removed)],
@@ -108,23 +111,34 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Null and blank texts have no words.  A row without ``doc_id`` keeps all its
     words and removes none elsewhere.  Rows that share an id never remove each
-    other's words.  ``length`` must exceed 31.
+    other's words.  Words, anchors and passages are compared by 64-bit hashes.  ``length`` must exceed 31.
     """
     anchor_words = length - PERIOD + 1
     if anchor_words < 2:
         raise ValueError(f"length must exceed {PERIOD}")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("version", F.xxhash64("text"))
     keys = ["doc_id", "version"]
-    anchors = docs.where("doc_id IS NOT NULL").mapInArrow(
-        _anchors(anchor_words), "anchor bigint, doc_id bigint, version bigint, place int")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    near = anchors.join(shared.select("anchor"), "anchor").groupBy(*keys).agg(F.collect_list("place").alias("places"))
+    # Columns that are never null need no null filter, so every join below reads the same shuffle of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("version", F.hash("text"))
+    # Of equal texts only the one of smallest id is searched: the others lose all their words or none.
+    firsts = (docs.where(F.col("doc_id") != _NO_ID).groupBy(F.unhex(F.md5("text")).alias("digest"))
+              .agg(F.min(F.struct(*keys)).alias("x")).select("x.*"))
+    spots = [F.col("doc_id"), F.shiftright("spot", 32).cast("int").alias("version"),
+             F.col("spot").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("place")]
+
+    anchors = docs.join(firsts, keys).select(*keys, "text").mapInArrow(
+        _anchors(anchor_words), "anchor bigint, doc_id bigint, spot bigint")
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    near = (anchors.join(shared.select("anchor"), "anchor").select(*spots)
+            .groupBy(*keys).agg(F.collect_list("place").alias("places")))
     passages = docs.join(near, keys).select(*keys, "text", "places").mapInArrow(
-        _passages(anchor_words, length), "hash_a bigint, hash_b bigint, doc_id bigint, version bigint, place int")
-    first = (passages.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("hash_a", "hash_b", "first"))
-    repeated = (passages.join(first, ["hash_a", "hash_b"]).where("doc_id > first").select(*keys, "place").distinct()
+        _passages(anchor_words, length), "passage bigint, doc_id bigint, spot bigint")
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"))
+    repeated = (passages.join(first, "passage").where("doc_id > first").select(*spots)
                 .groupBy(*keys).agg(F.collect_list("place").alias("places")))
-    return docs.join(repeated, keys, "left").select("doc_id", "text", "places").mapInArrow(
-        _cut(length), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    marked = (docs.join(firsts.withColumn("is_first", F.lit(True)), keys, "left").join(repeated, keys, "left")
+              .select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"), "text", "places",
+                      ((F.col("doc_id") != _NO_ID) & F.col("is_first").isNull()).alias("is_copy")))
+    return marked.mapInArrow(_cut(length), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 2048
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 1024
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 _U = np.uint64
