@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``patients``,
 ``encounters``, ``conditions``, ``medications``, ``procedures`` and
-``observations`` (Parquet) and returns the report as a DataFrame.  Jobs
+``observations`` (Parquet or CSV) and returns the report as a DataFrame.  Jobs
 that write tables (the feature table, scored test rows, quarantined
 encounters, typed copies) write them under the session's checkpoint folder
 (see :mod:`carepath.session`) and return what they read back, which also
@@ -20,6 +20,7 @@ from ..operators import features as FT
 from ..operators import models as MD
 from ..operators import prepare as PR
 from ..operators import profile as PF
+from ..operators import study_tables as ST
 from ..session import output_dir, run_dir
 from ..sources.ingest import ingest_tables
 from ..sources.loader import read_table
@@ -114,6 +115,14 @@ def readmission_rate_by_organization(spark: SparkSession, data_dir: str) -> Data
     return C.readmission_rate_by_organization(rows)
 
 
+def readmission_rate_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate per payer of the index admission."""
+    enc = read_table(spark, data_dir, "encounters", [*ENCOUNTER_COLUMNS, "PAYER"])
+    rows = C.label_admissions(C.admission_cohort(enc, extra=("PAYER",)))
+    return C.readmission_rate_by_group(rows, ("PAYER",)).select(
+        F.col("group_value").alias("PAYER"), "index_admissions", "readmissions", "rate")
+
+
 def days_to_next_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index admissions per day gap to the next admission."""
     return C.days_to_next_histogram(_index_admissions(spark, data_dir))
@@ -285,6 +294,11 @@ def point_in_time_feature_table(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each numeric feature differs between admissions with and without a readmission."""
+    return ST.baseline_characteristics(write_feature_table(spark, data_dir), PR.NUMERIC_FEATURES)
+
+
 # ------------------------------------------------------------------ preparation
 
 def _encoded(features: DataFrame) -> DataFrame:
@@ -471,6 +485,13 @@ def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return FittedModels(spark, data_dir, ("gradient_boosting",)).test_scores("gradient_boosting")
 
 
+def risk_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed readmissions per tenth of the test admissions by boosted-tree score."""
+    path = run_dir(spark, data_dir, "boosted_scores")
+    boosted_scores(spark, data_dir).write.parquet(path)
+    return ST.risk_deciles(spark.read.parquet(path))
+
+
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature in the fitted forest."""
     fm = FittedModels(spark, data_dir, ("random_forest",))

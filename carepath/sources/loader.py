@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from .schemas import NULL_TOKENS, SCHEMAS, TABLE_NAMES
 
 
+FORMATS = ("parquet", "csv")
+
+
 class MissingTableError(FileNotFoundError):
     """A clinical table is absent from the input folder."""
 
@@ -53,19 +56,23 @@ def nulls_for_tokens(col: Column) -> Column:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str,
-               columns: Iterable[str] | None = None, fmt: str = "parquet",
+               columns: Iterable[str] | None = None, fmt: str | None = None,
                clean_tokens: bool = False) -> DataFrame:
     """Read one table, select ``columns`` by name and cast to declared types.
 
-    Raises :class:`MissingTableError` naming the table and folder when the
-    file is absent.  ``clean_tokens`` maps the CSV missing-value tokens to null
+    Without ``fmt``, ``<table>.parquet`` is read, or ``<table>.csv`` where only that
+    exists.  Either may be a file or a folder of files; a CSV file is read by one
+    task, since quoted text may hold line breaks, so large exports should come in
+    several.  Raises :class:`MissingTableError` naming the table and folder when
+    the file is absent.  ``clean_tokens`` maps the CSV missing-value tokens to null
     in text columns (always done for CSV input).
     """
     if table not in SCHEMAS:
         raise KeyError(f"unknown clinical table '{table}'")
-    path = table_path(data_dir, table, fmt)
-    if not path_exists(spark, path):
+    fmt = next((f for f in ([fmt] if fmt else FORMATS) if path_exists(spark, table_path(data_dir, table, f))), None)
+    if fmt is None:
         raise MissingTableError(table, str(data_dir))
+    path = table_path(data_dir, table, fmt)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                .option("inferSchema", False).csv(path))
