@@ -17,6 +17,8 @@ from .pieces import decode, encode, load_pieces
 from .substring_dedup import remove_repeated_passages
 from .toxicity import fit_toxicity, sample_labels, score_toxicity
 
+MAX_BROADCAST_IDS = 500_000
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -80,7 +82,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy difference of every document between labelled good text and the whole corpus."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
+    # A list of ids this short is sent to the texts; a longer one may need the texts to be shuffled.
+    if good.count() <= MAX_BROADCAST_IDS:
+        good = F.broadcast(good)
     return cross_entropy_difference(docs, fit_models(docs.join(good, "doc_id", "left")))
 
 
