@@ -8,6 +8,7 @@ longest single text only.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,17 +81,35 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later tasks, and allocators keep what the last task freed.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only glibc has this function.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of whole rows with about ``slice_bytes`` of text: (rows, their bytes, row offsets)."""
+    """Runs of whole rows with about ``slice_bytes`` of text: (rows, their bytes, row offsets).
+
+    The rows are copies, so that a caller's last run does not keep its whole batch in memory.
+    """
     for batch in batches:
-        data, at = column_bytes(batch.column(column))
+        _, at = column_bytes(batch.column(column))
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(at, at[start] + slice_bytes, side="right")) - 1
             stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
-            yield batch.slice(start, stop - start), data[at[start]:at[stop]], at[start:stop + 1] - at[start]
+            part = batch.take(pa.array(np.arange(start, stop)))
+            yield part, *column_bytes(part.column(column))
             start = stop
+        del batch, _, at
+        release_memory()
 
 
 class Words:
