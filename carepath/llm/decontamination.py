@@ -1,10 +1,10 @@
-"""Benchmark passages in a training corpus, found by spaced-seed hashing.
+"""Benchmark passages in a training corpus, found by counting shared runs of words.
 
-A mask says which words of a short span are hashed; the others may differ.
-Benchmark items are hashed at every word, documents at every ``STRIDE``-th
-word, and equal hashes give the shift at which an item may lie in a document.
-There both are compared word by word, so that replaced words count as
-differences but do not hide the passage.
+Every run of a few words of an item is looked up at every word of every
+document, and equal runs give the shift at which the item may lie there.  A
+replaced word breaks only the runs that hold it, so a passage with few enough
+replaced words keeps a known number of runs, wherever those words are.  Shifts
+with fewer runs are dropped, the others are compared word by word.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each ignores two of eight words; the words that one needs in the middle, another ignores.
-MASKS = ("11011011", "10110111")
-SPAN, STRIDE = 8, 4
+# Words of a run at most.  Short items and many allowed replacements need shorter runs.
+RUN_WORDS = 3
 STRETCH_WORDS, PERCENT = 25, 80
-MAX_BROADCAST_SEEDS = 500_000
+MAX_BROADCAST_RUNS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -24,18 +23,30 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, keys: list[str], stride: int) -> DataFrame:
-    """``keys``, ``seed`` and ``place`` (the first word) of every masked span that starts at a multiple of ``stride``."""
-    starts = F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(stride))
+def _runs(rows: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
+    """``keys``, ``run`` (a hash), ``length`` and ``place`` of the runs of each of ``lengths`` words from every word on.
+
+    Runs cut short by the end of the text are included; no complete run equals them.
+    """
+    def hashed(length: int) -> Column:
+        return F.transform("words", lambda w, i: F.xxhash64(F.lit(length), w, *[F.get("words", i + k) for k in range(1, length)]))
+
+    size = F.size("words")
+    return (rows.where(size > 0).select(*keys, size.alias("size"), F.posexplode(F.concat(*map(hashed, lengths))).alias("nth", "run"))
+            .select(*keys, "run", F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("nth") / F.col("size")).cast("int")).alias("length"),
+                    (F.col("nth") % F.col("size")).alias("place")))
 
-    def hashed(mask: str) -> Column:
-        kept = [k for k in range(SPAN) if mask[k] == "1"]
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(mask), *[F.get("words", i + k) for k in kept]))
 
-    return (rows.where(F.size("words") >= SPAN)
-            .select(*keys, F.floor((F.size("words") - SPAN) / stride).cast("int").alias("last"),
-                    F.posexplode(F.concat(*map(hashed, MASKS))).alias("nth", "seed"))
-            .select(*keys, "seed", (F.col("nth") % (F.col("last") + 1) * stride).alias("place")))
+def _with_rule(items: DataFrame, stretch_words: int, percent: int) -> DataFrame:
+    """``items`` with ``run_words`` and ``least``, the number of such runs that a passage shares with its item at least.
+
+    A stretch of ``n`` words has ``n - k + 1`` runs of ``k`` words, and each replaced word breaks at most ``k`` of them.
+    """
+    n = F.least(F.size("words"), F.lit(stretch_words))
+    replaced = F.floor(n * (100 - percent) / 100)
+    run_words = F.greatest(F.lit(1), F.least(F.lit(RUN_WORDS), F.floor(n / (replaced + 1)))).cast("int")
+    return (items.where(n > 0).withColumn("run_words", run_words)
+            .withColumn("least", F.greatest(F.lit(1), n + 1 - (replaced + 1) * F.col("run_words"))))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, stretch_words: int = STRETCH_WORDS,
@@ -48,17 +59,26 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, stretch_words: int
     the document.  Returns ``doc_id``, ``item_id``, ``equal_words`` (over the whole
     item at the best shift) and ``item_words``.
 
-    Case and punctuation are ignored.  Null and empty texts and items of fewer
-    than eight words match nothing; rows without an id are left out.  Repeated
-    rows give one result.
+    Case and punctuation are ignored.  Null and empty texts match nothing.  An
+    item of one word matches every document with that word.  Rows without an id
+    are left out.  Repeated rows give one result.
     """
     items = (benchmark.where("item_id IS NOT NULL").select("item_id", _words(F.col("text")).alias("words")).distinct())
-    seeds = _seeds(items, ["item_id"], 1).withColumnRenamed("place", "item_place").distinct()
-    if seeds.count() <= MAX_BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
+    ruled = _with_rule(items, stretch_words, percent)
+    lengths = sorted(r.run_words for r in ruled.select("run_words").distinct().collect()) or [RUN_WORDS]
+    item_size = F.size("words").alias("item_size")
+    runs = (_runs(ruled.select("item_id", "run_words", "least", item_size, "words"), ["item_id", "run_words", "least", "item_size"], lengths)
+            .where((F.col("length") == F.col("run_words")) & (F.col("place") + F.col("length") <= F.col("item_size")))
+            # A run that is the whole item proves the passage, so that one of its places in a document is enough.
+            .select("run", "item_id", "least", F.col("place").alias("item_place"), (F.col("length") == F.col("item_size")).alias("whole")))
+    if runs.count() <= MAX_BROADCAST_RUNS:
+        runs = F.broadcast(runs)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    shifts = (_seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], STRIDE).join(seeds, "seed")
-              .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    shift = F.col("place") - F.col("item_place")
+    shifts = (_runs(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], lengths).join(runs, "run")
+              .groupBy("doc_id", "item_id", F.when(~F.col("whole"), shift).alias("at"))
+              .agg(F.min(shift).alias("shift"), F.count("*").alias("shared"), F.min("least").alias("least"))
+              .where("shared >= least").select("doc_id", "item_id", "shift"))
     aligned = (shifts.join(texts, "doc_id").select("doc_id", "item_id", "shift", _words(F.col("text")).alias("found"))
                .join(items, "item_id"))
     n = F.size("words")
