@@ -156,7 +156,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     members = members.join(hubs.select("bucket", "hub"), "bucket").checkpoint()
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    compared = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only texts whose id occurs again are shuffled to drop repeated rows.
+    again = sketches.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id IS NOT NULL AND n > 1").select("doc_id")
+    texts = (compared.join(again, "doc_id", "left_anti")
+             .unionByName(compared.join(again, "doc_id", "left_semi").distinct()).checkpoint())
 
     first = compare_sets(members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                          .distinct(), texts, shingle_words).checkpoint()
@@ -180,7 +184,8 @@ def _shingle_rows(size: int):
             row = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(row)), rows.column("component").take(pa.array(row)),
-                 pa.array(np.diff(bounds)[row]), pa.array(signed(values))], ["doc_id", "component", "n", "shingle"])
+                 pa.array(np.diff(bounds)[row]), pa.array(signed(range_hashes(values, bounds[:-1], bounds[1:]))[row]),
+                 pa.array(signed(values))], ["doc_id", "component", "n", "set", "shingle"])
     return run
 
 
@@ -199,10 +204,11 @@ def _unsettled(members: DataFrame, groups: DataFrame, texts: DataFrame, size: in
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = placed.join(split.where("low < high").select("bucket"), "bucket").select("doc_id", "component").distinct()
     shingles = (mixed.join(texts, "doc_id").select("doc_id", "component", "text")
-                .mapInArrow(_shingle_rows(size), "doc_id bigint, component bigint, n bigint, shingle bigint").checkpoint())
+                .mapInArrow(_shingle_rows(size), "doc_id bigint, component bigint, n bigint, set bigint, shingle bigint").checkpoint())
     common = shingles.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    rarest = Window.partitionBy("doc_id").orderBy(F.coalesce("found", F.lit(1)), "shingle")
-    ranked = (shingles.join(common, "shingle", "left").withColumn("place", F.row_number().over(rarest))
+    # Rows of one id with equal sets share their places, those with different sets are ranked apart.
+    rarest = Window.partitionBy("doc_id", "set").orderBy(F.coalesce("found", F.lit(1)), "shingle")
+    ranked = (shingles.join(common, "shingle", "left").withColumn("place", F.dense_rank().over(rarest))
               .where(F.col("found").isNotNull() & (F.col("place") <= F.expr(f"n - (n * {percent} + 99) div 100 + 1"))))
     x, y = ranked.alias("x"), ranked.alias("y")
     most = 1 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from carepath.llm.components import components
-from carepath.llm.near_duplicates import near_duplicates, shingle_sets, signatures
+from carepath.llm.near_duplicates import _unsettled, near_duplicates, shingle_sets, signatures
 
 SCHEMA = "doc_id bigint, text string, component_id string, bucket int"
 
@@ -52,6 +52,32 @@ def test_same_groups_as_comparing_every_pair(spark, size):
     assert found == brute_force(rows, size)
 
 
+def test_repeated_rows_keep_every_link(spark):
+    """Made-up families of sets of 100 shingles, 89 of them shared; every row occurs twice."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    rows = []
+    for family in range(6):
+        base = [word() for _ in range(101)]
+        rows += [(10 * family + k, " ".join(base[:90] + [word() for _ in range(11)])) for k in range(4)]
+    docs = spark.createDataFrame([(d, t) for d, t in rows for _ in range(2)], "doc_id bigint, text string").repartition(3)
+    found = near_duplicates(docs, 2).collect()
+    assert len(found) == 2 * len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 2)
+
+
+@pytest.mark.parametrize("times", [1, 2])
+def test_second_search_pairs_repeated_rows(spark, times):
+    """Made-up texts in one bucket: 89 of their 100 shingles are shared."""
+    shared = [f"s{k}" for k in range(90)]
+    texts = {k: " ".join(shared + [f"own{k}x{n}" for n in range(11)]) for k in (1, 2)}
+    docs = spark.createDataFrame([(k, t) for k, t in texts.items() for _ in range(times)], "doc_id bigint, text string")
+    members = spark.createDataFrame([(1, 7), (2, 7)], "doc_id bigint, bucket bigint")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert [tuple(r) for r in _unsettled(members, groups, docs, 2, 80).collect()] == [(1, 2)]
+
+
 def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(1, "a b c", None, None)] * 2 + [(None, "a b c", None, None), (None, "z", None, None)]
