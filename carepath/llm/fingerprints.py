@@ -6,7 +6,9 @@ a paragraph whose digest ends in 0, so that an inserted paragraph changes its
 own section only.  The root is the SHA-256 of the sections' digests.
 
 A fingerprint is a string: the root, a colon, and the paragraph digests of each
-section, sections separated by a slash.
+section, sections separated by a slash.  The root is built from whole digests;
+the listed ones are shortened to their last ``LISTED_DIGITS`` digits, enough to
+locate an edit.
 """
 
 from __future__ import annotations
@@ -17,20 +19,22 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 PIECE_CHARS = 32
+LISTED_DIGITS = 6
 _NO_ID = -(1 << 63)
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Six hexadecimal digits for every paragraph of a text, in order."""
+    """Sixteen hexadecimal digits for every paragraph of a text, in order."""
     pieces = F.regexp_extract_all(text, F.lit(r"[^\n]{1,%d}\n?|\n" % PIECE_CHARS), F.lit(0))
-    return F.transform(pieces, lambda p: F.substring(F.hex(F.xxhash64(p).bitwiseOR(F.lit(_NO_ID))), 11, 6))
+    return F.transform(pieces, lambda p: F.lpad(F.hex(F.xxhash64(p)), 16, "0"))
 
 
 def fingerprint(digests: Column) -> Column:
     """The fingerprint of a text with these paragraph digests."""
     sections = F.split(F.array_join(digests, " "), "(?<=0) ")
     root = F.sha2(F.array_join(F.transform(sections, lambda s: F.md5(s)), ""), 256)
-    return F.concat(root, F.lit(":"), F.array_join(sections, "/"))
+    listed = F.regexp_replace(F.array_join(sections, "/"), "[0-9A-F]{%d}([0-9A-F]{%d})" % (16 - LISTED_DIGITS, LISTED_DIGITS), "$1")
+    return F.concat(root, F.lit(":"), listed)
 
 
 def changed_sections(new: Column, old: Column) -> Column:
