@@ -1,10 +1,12 @@
-"""Selection of training text by cross-entropy difference between two matched n-gram models.
+"""Selection of training text by cross-entropy difference between two matched word-pair models.
 
 A target model is counted on texts of the wanted kind and a background model
-on the whole corpus.  Both have the same tokens (UTF-8 bytes, a vocabulary that
-no text leaves), order, hash buckets and smoothing, so that a token's losses
-differ only by what the two corpora contain.  Negative differences mark text
-that is more like the target.
+on the whole corpus.  Both have the same vocabulary and smoothing, so that a
+token's losses differ only by what the two corpora contain.  Negative
+differences mark text that is more like the target.
+
+The counts are tables that grow with the corpus.  Each distinct pair of tokens
+gets its two losses once, and they are joined to the pairs of every text.
 """
 
 from __future__ import annotations
@@ -13,98 +15,126 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import byte_ngrams, text_slices
+from ..session import checkpoint_root
+from .text import BYTE_VALUES, SEPARATORS, mix, range_hashes, signed, text_slices
 
-# Runs of one, two, three and four bytes; longer runs share 2**20 buckets.
-BUCKETS = (1 << 8, 1 << 16, 1 << 20, 1 << 20)
-_STARTS = np.concatenate([[0], np.cumsum(BUCKETS)])
 BACK_OFF = 5.0
+_U = np.uint64
+_START = _U(1)
+# What a byte does: 0 separates tokens, 1 is part of a word, 2 is a token, 3 starts a character of three bytes that is a token.
+_KIND = np.full(256, 2, dtype=np.uint8)
+_KIND[list(SEPARATORS)] = 0
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_KIND[0xE3:0xEA] = 3
+
+
+def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and hash of the token before (a fixed number at the start of a row) of every token.
+
+    Tokens are words, punctuation marks, and single characters of Chinese and Japanese, which has no spaces.
+    """
+    kind = _KIND[data]
+    first = np.zeros(len(data) + 4, dtype=bool)
+    first[at] = True
+    first[:len(data)] |= kind >= 2
+    first[1:len(data) + 1] |= (kind == 2) | (kind == 0)
+    first[3:len(data) + 3] |= kind == 3
+    inside = np.append(kind > 0, False)
+    starts = np.flatnonzero(first[:len(data)] & inside[:-1])
+    ends = 1 + np.flatnonzero(inside[:-1] & (first[1:len(data) + 1] | ~inside[1:]))
+    words = range_hashes(BYTE_VALUES[data], starts, ends)
+    rows = np.searchsorted(at, starts, side="right") - 1
+    before = np.concatenate([[_START], words[:-1]]).astype(_U)[:len(words)]
+    before[np.diff(rows, prepend=-1) > 0] = _START
+    return rows, words, before
+
+
+def _pair(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(mix(before) ^ words)
 
 
-def _runs(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for order, buckets in enumerate(BUCKETS):
-        if order == 0:
-            yield 0, np.repeat(np.arange(len(at) - 1), np.diff(at)), data.astype(np.int64)
-        elif order == 1:
-            rows = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            inside = rows[:-1] == rows[1:]
-            yield 1, rows[1:][inside], (data[:-1].astype(np.int64) * 256 + data[1:])[inside]
-        else:
-            yield order, *byte_ngrams(data, at, order + 1, buckets)
+def _sums(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, the place of one occurrence of each, and the sums of the weights."""
+    found, places, which = np.unique(keys, return_index=True, return_inverse=True)
+    return found, places, *[np.bincount(which, w, minlength=len(found)).astype(np.int64) for w in weights]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task, a row per bucket that occurs."""
-    found = np.zeros((2, _STARTS[-1]), dtype=np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, data, at in text_slices(batches):
-        wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-        for order, rows, bucket in _runs(data, at):
-            place = slice(_STARTS[order], _STARTS[order + 1])
-            found[0, place] += np.bincount(bucket, minlength=BUCKETS[order])
-            if wanted.any():
-                found[1, place] += np.bincount(bucket[wanted[rows]], minlength=BUCKETS[order])
-    seen = np.flatnonzero(found[0])
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[0, seen]), pa.array(found[1, seen])],
-                                     ["place", "background", "target"])
-
-
-def fit_models(corpus: DataFrame) -> np.ndarray:
-    """Counts of the background model (all rows) and of the target model (rows with ``is_target``).
-
-    Reads ``text`` and boolean ``is_target`` (null: false).  Every text counts whole.
-    The result has a fixed size, whatever the size of the corpus.
-    """
-    rows = corpus.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = (rows.mapInArrow(_count, "place bigint, background bigint, target bigint").groupBy("place")
-              .agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow())
-    found = np.zeros((2, _STARTS[-1]), dtype=np.float32)
-    found[0, counts["place"].to_numpy()] = counts["background"].to_numpy()
-    found[1, counts["place"].to_numpy()] = counts["target"].to_numpy()
-    return found
+        rows, words, before = _tokens(data, at)
+        wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)[rows]
+        none, one = np.zeros(len(rows)), np.ones(len(rows))
+        found, _, *sums = _sums(np.concatenate([words, before]), np.append(one, none), np.append(wanted, none),
+                                np.append(none, one), np.append(none, wanted))
+        yield pa.RecordBatch.from_arrays([pa.array(signed(found)), *map(pa.array, sums)],
+                                         ["word", "background", "target", "background_before", "target_before"])
+
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, data, at in text_slices(batches):
+        rows, words, before = _tokens(data, at)
+        wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)[rows]
+        found, places, *sums = _sums(_pair(words, before), np.ones(len(rows)), wanted)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(signed(found)), pa.array(signed(words[places])), pa.array(signed(before[places])), *map(pa.array, sums)],
+            ["pair", "word", "before", "background", "target"])
 
-def _losses(counts: np.ndarray, buckets: list[np.ndarray], total: float) -> np.ndarray:
-    """Loss in bits of the last byte of each run of four, each order backing off to the next shorter one.
 
-    ``buckets``: of the last byte, the last two, three and four, and of the one, two and three before the last.
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of every text and how often it has them; a text without tokens has one null pair, 0 times."""
+    for part, data, at in text_slices(batches):
+        rows, words, before = _tokens(data, at)
+        pairs = _pair(words, before)
+        order = np.lexsort((pairs, rows))
+        rows, pairs = rows[order], pairs[order]
+        new = np.flatnonzero(np.append(True, (np.diff(rows) > 0) | (pairs[1:] != pairs[:-1]))) if len(rows) else np.zeros(0, int)
+        empty = np.setdiff1d(np.arange(part.num_rows), rows)
+        row = pa.array(np.concatenate([rows[new], empty]).astype(np.int64))
+        none = np.arange(len(row)) >= len(new)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("row").take(row), part.column("doc_id").take(row),
+             pa.array(np.append(signed(pairs[new]), np.zeros(len(empty), np.int64)), mask=none),
+             pa.array(np.append(np.diff(np.append(new, len(rows))), np.zeros(len(empty), np.int64)).astype(np.int64))],
+            ["row", "doc_id", "pair", "n"])
+
+
+def pair_losses(corpus: DataFrame) -> DataFrame:
+    """``pair``, ``target_loss`` and ``background_loss`` in bits of every distinct pair of tokens of ``corpus``.
+
+    The chance of a token after another backs off to its chance anywhere.
     """
-    chance = (counts[buckets[0]] + 0.5) / (total + 128)
-    for order in (1, 2, 3):
-        chance = (counts[buckets[order]] + BACK_OFF * chance) / (np.maximum(counts[buckets[3 + order]], counts[buckets[order]]) + BACK_OFF)
-    return -np.log2(chance)
+    checkpoint_root(corpus.sparkSession)
+    names = ["background", "target", "background_before", "target_before"]
+    words = (corpus.mapInArrow(_count_words, "word bigint, " + ", ".join(f"{n} bigint" for n in names))
+             .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).checkpoint())
+    total = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names[:2]]).first()
+    pairs = (corpus.mapInArrow(_count_pairs, "pair bigint, word bigint, before bigint, background bigint, target bigint")
+             .groupBy("pair").agg(F.min("word").alias("word"), F.min("before").alias("before"),
+                                  F.sum("background").alias("background"), F.sum("target").alias("target")))
+
+    def loss(model: str) -> Column:
+        anywhere = (F.col(f"{model}_word") + 0.5) / (total[model] + 0.5 * max(total["words"], 1))
+        return -F.log2((F.col(model) + BACK_OFF * anywhere) / (F.col(f"{model}_before") + BACK_OFF))
+
+    return (pairs.join(words.select("word", *[F.col(n).alias(f"{n}_word") for n in names[:2]]), "word")
+            .join(words.select(F.col("word").alias("before"), *names[2:]), "before")
+            .select("pair", loss("target").alias("target_loss"), loss("background").alias("background_loss")))
 
 
-def cross_entropy_difference(docs: DataFrame, models: np.ndarray) -> DataFrame:
+def cross_entropy_difference(corpus: DataFrame) -> DataFrame:
     """``doc_id``, ``tokens``, ``target_loss``, ``background_loss`` (bits a token) and their ``difference`` for every row.
 
-    The first three bytes of a text only serve as context.  Texts without a
-    scored token (null, empty or shorter) have losses and difference 0.
+    Reads ``doc_id``, ``text`` and boolean ``is_target`` (null: false).  The
+    background model counts all rows, the target model those with ``is_target``.
+    Texts without a token (null or blank) have losses and difference 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        total = counts[:, :256].sum(axis=1)
-        for part, data, at in text_slices(batches):
-            n = part.num_rows
-            rows, fours = byte_ngrams(data, at, 4, BUCKETS[3])
-            starts = np.concatenate([np.arange(a, b - 3) for a, b in zip(at[:-1], at[1:])]) if n else rows
-            # Three-byte buckets at every start, whether or not the run crosses two texts: only inner ones are read.
-            _, threes = byte_ngrams(data, np.array([0, len(data)]), 3, BUCKETS[2])
-            one = data.astype(np.int64)
-            two = one[:-1] * 256 + one[1:]
-            starts = starts.astype(np.int64)
-            buckets = [one[starts + 3], _STARTS[1] + two[starts + 2], _STARTS[2] + threes[starts + 1], _STARTS[3] + fours,
-                       one[starts + 2], _STARTS[1] + two[starts + 1], _STARTS[2] + threes[starts]] if len(starts) else []
-            tokens = np.bincount(rows, minlength=n)
-            means = [np.bincount(rows, _losses(counts[k], buckets, total[k]), minlength=n) / np.maximum(tokens, 1)
-                     if len(starts) else np.zeros(n) for k in (1, 0)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(tokens), *map(pa.array, means), pa.array(means[0] - means[1])],
-                ["doc_id", "tokens", "target_loss", "background_loss", "difference"])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, tokens bigint, target_loss double, background_loss double, difference double")
+    rows = corpus.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    pairs = (rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+             .mapInArrow(_text_pairs, "row bigint, doc_id bigint, pair bigint, n bigint"))
+    mean = lambda name: F.coalesce(F.sum(F.col("n") * F.col(name)) / F.greatest(F.sum("n"), F.lit(1)), F.lit(0.0)).alias(name)
+    return (pairs.join(pair_losses(rows.select("text", "is_target")), "pair", "left").groupBy("row", "doc_id")
+            .agg(F.sum("n").alias("tokens"), mean("target_loss"), mean("background_loss")).drop("row")
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .decontamination import benchmark_passages
 from .fingerprints import compare_with_edits
 from .languages import fit_centroids, identify_languages
-from .lm_scoring import cross_entropy_difference, fit_models
+from .lm_scoring import cross_entropy_difference
 from .near_duplicates import near_duplicates
 from .personal_data import fit_field, personal_data
 from .pieces import decode, encode, load_pieces
@@ -86,7 +86,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     # A list of ids this short is sent to the texts; a longer one may need the texts to be shuffled.
     if good.count() <= MAX_BROADCAST_IDS:
         good = F.broadcast(good)
-    return cross_entropy_difference(docs, fit_models(docs.join(good, "doc_id", "left")))
+    return cross_entropy_difference(docs.join(good, "doc_id", "left"))
 
 
 def vocabulary(model_file: str | None = None) -> dict:

@@ -1,6 +1,7 @@
 """Held-out accuracy, brute force and odd rows for the models; all texts are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.llm.languages import fit_centroids, identify_languages
-from carepath.llm.lm_scoring import cross_entropy_difference, fit_models
+from carepath.llm.lm_scoring import cross_entropy_difference
 from carepath.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "12 !? 7"), (5, "a b" * 3000), (5, "a b" * 3000), (None, "no id")]
@@ -56,28 +57,33 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in odd if r.doc_id in (1, 2, 3, 4)} == {"und"}
 
 
-def brute_losses(corpus, text):
-    """Bits per byte from the fourth on, with exact counts of runs of up to four bytes."""
-    counts = [Counter(t[k:k + n] for t in corpus for k in range(len(t) - n + 1)) for n in (1, 2, 3, 4)]
-    total, losses = sum(counts[0].values()), []
-    for k in range(3, len(text)):
-        chance = (counts[0][text[k:k + 1]] + 0.5) / (total + 128)
-        for n in (1, 2, 3):
-            whole, before = counts[n][text[k - n:k + 1]], counts[n - 1][text[k - n:k]]
-            chance = (whole + 5 * chance) / (max(before, whole) + 5)
-        losses.append(-math.log2(chance))
+def tokens(text):
+    return ["<start>", *re.findall(r"[\u3000-\u9fff]|[^\W_\u3000-\u9fff]+|[^\w\s]", text or "")]
+
+
+def brute_losses(corpus, text, vocabulary):
+    """Bits per token with exact counts of words and pairs of words."""
+    words = Counter(w for t in corpus for w in t[1:])
+    before = Counter(w for t in corpus for w in t[:-1])
+    pairs = Counter(p for t in corpus for p in zip(t, t[1:]))
+    losses = [-math.log2((pairs[a, b] + 5 * (words[b] + 0.5) / (sum(words.values()) + vocabulary / 2)) / (before[a] + 5))
+              for a, b in zip(text, text[1:])]
     return sum(losses) / max(len(losses), 1)
 
 
 def test_cross_entropy_difference_matches_exact_counts(spark):
-    texts = ["the water of the house", "das wasser und das haus", "abc", None, "", "é the house é", "the water of the house"]
-    wanted = [True, False, None, None, False, False, True]
-    corpus = spark.createDataFrame(list(zip(texts, wanted)), "text string, is_target boolean").repartition(3)
-    found = cross_entropy_difference(frame(spark, list(enumerate(texts))), fit_models(corpus)).collect()
-    raw = [(t or "").encode() for t in texts]
+    texts = ["the water of the house", "das wasser, und das haus.", "abc", None, "", "é the house é", "the water of the house",
+             "漢字 is 漢字漢x", " \n", "internationally the internationalist"]
+    wanted = [True, False, None, None, False, False, True, False, True, False]
+    corpus = spark.createDataFrame([(k, t, w) for k, (t, w) in enumerate(zip(texts, wanted))],
+                                   "doc_id bigint, text string, is_target boolean")
+    found = cross_entropy_difference(corpus.repartition(3)).collect()
+    split = [tokens(t) for t in texts]
+    vocabulary = len({w for t in split for w in t if len(t) > 1})
     for r in found:
-        target, background = brute_losses([t for t, w in zip(raw, wanted) if w], raw[r.doc_id]), brute_losses(raw, raw[r.doc_id])
-        assert r.tokens == max(len(raw[r.doc_id]) - 3, 0)
-        assert (r.target_loss, r.background_loss, r.difference) == pytest.approx((target, background, target - background), abs=1e-4)
+        target = brute_losses([t for t, w in zip(split, wanted) if w and len(t) > 1], split[r.doc_id], vocabulary)
+        background = brute_losses([t for t in split if len(t) > 1], split[r.doc_id], vocabulary)
+        assert r.tokens == len(split[r.doc_id]) - 1
+        assert (r.target_loss, r.background_loss, r.difference) == pytest.approx((target, background, target - background), abs=1e-9)
     assert len(found) == len(texts)
-    assert cross_entropy_difference(frame(spark, []), fit_models(corpus.limit(0))).count() == 0
+    assert cross_entropy_difference(corpus.limit(0)).count() == 0
