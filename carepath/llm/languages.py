@@ -74,8 +74,8 @@ def fit_centroids(training: DataFrame, centroids: int = CENTROIDS, sample_per_la
     """Fit on ``text`` and ``lang``; rows without either are left out.
 
     Document frequencies cover every training row.  Centroids are fitted on
-    about ``sample_per_language`` texts of each language, chosen by a hash of the
-    text.  Returns the model as small numpy arrays; without any training row
+    about ``sample_per_language`` different texts of each language, chosen by a
+    hash of the text; copies count once there.  Returns the model as small numpy arrays; without any training row
     it has no centroid.
     """
     training = training.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
@@ -83,9 +83,9 @@ def fit_centroids(training: DataFrame, centroids: int = CENTROIDS, sample_per_la
                            .groupBy("bucket").agg(F.sum("texts")).collect()))
     idf = np.array([np.log((1 + frequencies.get(-1, 0)) / (1 + frequencies.get(k, 0))) + 1 for k in range(BUCKETS)],
                    dtype=np.float32)
-    sizes = training.groupBy("lang").agg(F.count("*").alias("texts"))
+    sizes = training.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").agg(F.count("*").alias("texts"))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("texts") < 1_000_000 * sample_per_language
-    rows = (training.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").groupBy("lang")
+    rows = (training.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").distinct().groupBy("lang")
             .applyInPandas(_cluster(idf, centroids), "lang string, centre array<double>, least double")
             .orderBy("lang", "least").collect())
     return {"idf": idf, "langs": [r.lang for r in rows], "least": np.array([r.least for r in rows]),

@@ -57,6 +57,12 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in odd if r.doc_id in (1, 2, 3, 4)} == {"und"}
 
 
+def test_copies_of_a_text_do_not_dominate_its_language(spark):
+    texts = [(sentence(WORDS["en"], k), "en") for k in range(8)]
+    model = fit_centroids(spark.createDataFrame(texts + texts[:1] * 500, "text string, lang string"), centroids=1)
+    assert identify_languages(frame(spark, [(1, texts[0][0])]), model).first().score < 0.99
+
+
 def tokens(text):
     return ["<start>", *re.findall(r"[\u3000-\u9fff]|[^\W_\u3000-\u9fff]+|[^\w\s]", text or "")]
 
