@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecalc import DAY_US, epoch_us, floor_div
+from ..functions.timecalc import DAY_US, floor_div, time_bucket
 from ..session import checkpoint_root
 
 _BN, _BD, _BP = "_tl_null", "_tl_bucket", "_tl_prefix"
@@ -38,7 +38,7 @@ def timeline_bucket_columns(ts: str, tie: str, bucket_us: int = DAY_US) -> dict[
     t = F.col(ts)
     return {
         _BN: t.isNull(),
-        _BD: F.coalesce(floor_div(epoch_us(t), bucket_us), F.lit(0).cast("bigint")),
+        _BD: F.coalesce(time_bucket(t, bucket_us), F.lit(0).cast("bigint")),
         _BP: F.when(t.isNull(), F.substring(F.col(tie).cast("string"), 1, 2)).otherwise(F.lit("")),
     }
 
@@ -104,7 +104,7 @@ def ordered_neighbours(df: DataFrame, key: str | Sequence[str], ts: str, tie: st
     out = inner.join(summary, bcols, "inner")
     within = F.col(_NTIE).isNotNull()
     out = out.withColumns({
-        rank_col: (F.col(_PRE) + F.col(_RN)).cast("int"),
+        rank_col: F.col(_PRE) + F.col(_RN),
         next_col: F.when(within, F.col(_NTS)).when(F.col(_NBX), F.col(_NBTS)),
         has_next_col: within | F.col(_NBX),
     })
@@ -140,3 +140,36 @@ def count_events_before(probes: DataFrame, events: DataFrame, key: str | Sequenc
     hits = sweep.where(F.col(_E) == 0).join(totals, bcols, "inner")
     return hits.withColumn(out_col, (F.col(_C) + F.col(_PRE)).cast("bigint")).drop(
         _T, _E, _O, _B, _C, _PRE)
+
+
+def latest_values(probes: DataFrame, events: DataFrame, key: str, probe_ts: str, event_ts: str,
+                  values: Sequence[str]) -> DataFrame:
+    """For each probe row, the latest known entry of every value column up to its time.
+
+    ``events`` holds one column per kind of value, null where an event does not
+    set it.  A probe gets, for each of ``values``, the entry of the latest event
+    of its key at or before the probe's time, however old; of several at that
+    time the largest counts.  Probes without such an event, without a key or
+    without a time get null.
+
+    Events of one key and time are merged first.  Inside a ``(key, day)`` bucket
+    a running window carries the values along; from bucket to bucket they pass
+    through one row per key and day, so a key with a large share of all rows is
+    still spread over its days.
+    """
+    named = [F.col(v) for v in values]
+    merged = (events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull() & F.coalesce(*named).isNotNull())
+              .groupBy(key, F.col(event_ts).alias(_T)).agg(*[F.max(v).alias(v) for v in values]))
+    merged = merged.withColumn(_B, time_bucket(F.col(_T)))
+    last_of_day = merged.groupBy(key, _B).agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(_T))).alias(v) for v in values])
+    days = probes.where(F.col(key).isNotNull() & F.col(probe_ts).isNotNull()).select(key, time_bucket(F.col(probe_ts)).alias(_B)).distinct()
+    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    known = (days.join(last_of_day, [key, _B], "full")
+             .select(key, _B, *[F.last(v, ignorenulls=True).over(earlier).alias(f"{_PRE}_{v}") for v in values]))
+    so_far = Window.partitionBy(key, _B).orderBy(_T, _E).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sweep = (probes.withColumns({_T: F.col(probe_ts), _B: time_bucket(F.col(probe_ts)), _E: F.lit(1)})
+             .unionByName(merged.withColumn(_E, F.lit(0)), allowMissingColumns=True)
+             .withColumns({v: F.last(v, ignorenulls=True).over(so_far) for v in values}).where(F.col(_E) == 1))
+    return (sweep.join(known, [key, _B], "left")
+            .withColumns({v: F.coalesce(F.col(v), F.col(f"{_PRE}_{v}")) for v in values})
+            .drop(_T, _B, _E, *[f"{_PRE}_{v}" for v in values]))

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
+from ..operators import episodes as EP
 from ..operators import evaluation as EV
 from ..operators import features as FT
+from ..operators import laboratory as LB
 from ..operators import models as MD
 from ..operators import prepare as PR
 from ..operators import profile as PF
@@ -72,7 +74,7 @@ def _raw_tables(spark: SparkSession, data_dir: str, names=TABLE_NAMES) -> dict[s
 def admission_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient and emergency encounters with their position in the patient's timeline."""
     ranked = C.ranked_cohort(_cohort(spark, data_dir))
-    return ranked.select(*ENCOUNTER_COLUMNS, "rank_in_patient")
+    return ranked.select(*ENCOUNTER_COLUMNS, F.col("rank_in_patient").cast("int"))
 
 
 def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +135,11 @@ def patient_admission_timelines(spark: SparkSession, data_dir: str) -> DataFrame
     return C.patient_timelines(_labelled_with_last(spark, data_dir))
 
 
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and overlapping stays joined into episodes of care, with each episode's 30-day readmission."""
+    return EP.care_episodes(_cohort(spark, data_dir))
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of the index admissions."""
     return C.label_distribution(_index_admissions(spark, data_dir))
@@ -239,6 +246,12 @@ def high_risk_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("Id", FT.high_risk_count(F.col("START")).alias("HIGH_RISK_CONDITIONS"))
 
 
+def lab_features_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest glucose, HbA1c, creatinine and potassium known at each index admission."""
+    observations = read_table(spark, data_dir, "observations", ["PATIENT", "DATE", "CODE", "VALUE"])
+    return LB.lab_values_at_admission(_index_admissions(spark, data_dir), observations)
+
+
 def high_risk_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index admissions carrying each high-risk keyword and their readmission rate."""
     rows = _index_admissions(spark, data_dir, FT.condition_profile(_conditions(spark, data_dir)))
