@@ -122,11 +122,6 @@ def high_risk_count(start: Column, keywords: Sequence[str] = HIGH_RISK_KEYWORDS)
 
 # ---------------------------------------------------------------- admission level
 
-def labelled_with_profile(cohort: DataFrame, profile: DataFrame) -> DataFrame:
-    """Index admissions with labels and the patient profile attached."""
-    return label_admissions(cohort, key_attributes=profile)
-
-
 def prior_admission_counts(cohort: DataFrame,
                            lookback_days: Sequence[int] = LOOKBACK_DAYS,
                            bucket_us: int = DAY_US) -> DataFrame:

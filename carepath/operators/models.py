@@ -125,9 +125,10 @@ def input_fingerprint(df: DataFrame, columns: Sequence[str]) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 61):x}"
 
 
-def _model_exists(spark: SparkSession, path: str) -> bool:
+def _finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has written ``folder`` to its end."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
@@ -139,8 +140,16 @@ def fit_or_load(spark: SparkSession, name: str, path: str, fit):
     saved model is only reused for the same data, and a job restarted after
     a failure skips the fits that already finished.
     """
-    if _model_exists(spark, path):
+    if _finished(spark, f"{path}/metadata"):
         return MODEL_CLASSES[name].load(path)
     model = fit()
     model.write().overwrite().save(path)
     return model
+
+
+def write_or_read(spark: SparkSession, table: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """``table`` as stored below ``path`` under a checksum of its rows, written only if it is not there yet."""
+    path = f"{path}-{input_fingerprint(table, columns)}"
+    if not _finished(spark, path):
+        table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

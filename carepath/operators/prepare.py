@@ -17,7 +17,7 @@ UNKNOWN_CATEGORY = "unknown"
 TEST_FRACTION_DENOMINATOR = 5          # test share 1/5, i.e. an 80/20 split
 NUMERIC_FEATURES = tuple(c for c in FEATURE_COLUMNS if c not in CATEGORY_COLUMNS)
 VECTOR_COLUMNS = (*NUMERIC_FEATURES, "GENDER_CODE", "RACE_CODE", "ETHNICITY_CODE")
-VECTOR_FEATURE_NAMES = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS)
+UNSEEN_CODE = -1                       # code of a category that the code table does not have
 
 
 def _category_value(col: str) -> Column:
@@ -40,7 +40,7 @@ def category_codes(features: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
 
 def encode_categories(features: DataFrame, codes: DataFrame,
                       columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Add ``<COLUMN>_CODE`` for each categorical column (null looked up as 'unknown')."""
+    """Add ``<COLUMN>_CODE`` for each categorical column (null looked up as 'unknown'); values without a code get -1."""
     sizes = {r["column_name"]: r["n"] for r in
              codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = features
@@ -49,14 +49,18 @@ def encode_categories(features: DataFrame, codes: DataFrame,
                  .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_CODE")))
         out = lookup_join(out.withColumn(f"_v_{c}", _category_value(c)), table, f"_v_{c}",
                           table_rows=sizes.get(c, 0)).drop(f"_v_{c}")
+        out = out.withColumn(f"{c}_CODE", F.coalesce(f"{c}_CODE", F.lit(UNSEEN_CODE)))
     return out
 
 
-def feature_vectors(encoded: DataFrame, label_col: str = LABEL) -> DataFrame:
-    """``features``: the 17 features as doubles in the fixed order, plus the 0/1 ``label``."""
-    return encoded.select(
-        "Id", F.array(*[F.col(c).cast("double") for c in VECTOR_COLUMNS]).alias("features"),
-        F.col(label_col).cast("int").alias("label"))
+def vector_column() -> Column:
+    """The 17 features as doubles in the fixed order."""
+    return F.array(*[F.col(c).cast("double") for c in VECTOR_COLUMNS])
+
+
+def feature_vectors(encoded: DataFrame, label_col: str = LABEL, keep: Sequence[str] = ()) -> DataFrame:
+    """``Id``, the array ``features``, the 0/1 ``label`` and the columns in ``keep``."""
+    return encoded.select("Id", vector_column().alias("features"), F.col(label_col).cast("int").alias("label"), *keep)
 
 
 def split_quotas(label_counts: dict[int, int]) -> dict[int, int]:

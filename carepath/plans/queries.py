@@ -205,9 +205,11 @@ def ingest_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ features
 
-def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, *, keep_last: bool = False, point_in_time: bool = False) -> DataFrame:
+    """Labelled admissions with every feature input (see :func:`carepath.operators.features.feature_rows`)."""
     return FT.feature_rows(_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
-                           _medications(spark, data_dir), _procedures(spark, data_dir))
+                           _medications(spark, data_dir, with_start=point_in_time), _procedures(spark, data_dir),
+                           keep_last=keep_last, point_in_time=point_in_time)
 
 
 def patient_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +290,7 @@ def point_in_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modelling table, write it and return the written copy."""
     path = run_dir(spark, data_dir, "feature_table")
-    FT.zero_filled_features(_feature_rows(spark, data_dir)).write.parquet(path)
+    FT.zero_filled_features(feature_rows(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -299,11 +301,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table with condition and medication totals counted only up to each admission."""
-    rows = FT.feature_rows(_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
-                           _medications(spark, data_dir, with_start=True), _procedures(spark, data_dir),
-                           point_in_time=True)
     path = run_dir(spark, data_dir, "feature_table_point_in_time")
-    FT.zero_filled_features(rows).write.parquet(path)
+    FT.zero_filled_features(feature_rows(spark, data_dir, point_in_time=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -334,9 +333,9 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.feature_vectors(_encoded(write_feature_table(spark, data_dir)))
 
 
-def write_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vectors with the stratified split, written once per run."""
-    vectors = PR.feature_vectors(_encoded(write_feature_table(spark, data_dir)))
+def write_model_input(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Feature vectors of the modelling table (built here if not given) with the stratified split, written once per run."""
+    vectors = PR.feature_vectors(_encoded(write_feature_table(spark, data_dir) if features is None else features))
     path = run_dir(spark, data_dir, "model_input")
     PR.stratified_split(vectors).write.parquet(path)
     return spark.read.parquet(path)
@@ -437,19 +436,23 @@ def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 class FittedModels:
     """The classifiers fitted on one written model input.
 
+    The input is ``model_input`` or made from ``features``, a modelling table;
+    by default both are built.  With ``features``, ``codes`` holds the category
+    codes of the fit, stored beside the models for rows that come later.
+
     The fits are independent, so they run as concurrent Spark jobs from
     driver threads; each fit is itself distributed by MLlib.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, which=MD.MODEL_NAMES):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.model_input = write_model_input(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, which=MD.MODEL_NAMES, *,
+                 features: DataFrame | None = None, model_input: DataFrame | None = None):
+        self.model_input = write_model_input(spark, data_dir, features) if model_input is None else model_input
         self.train = self.model_input.where(F.col("split") == "train")
         self.test = self.model_input.where(F.col("split") == "test")
         self.weights = PR.class_weights(self.model_input)
-        fingerprint = MD.input_fingerprint(self.model_input, ["Id", "label", "split", "features"])
-        store = output_dir(spark, data_dir, "models", fingerprint)
+        store = output_dir(spark, data_dir, "models", MD.input_fingerprint(self.train, ["Id", "label", "features"]))
+        if features is not None:
+            self.codes = MD.write_or_read(spark, PR.category_codes(features), f"{store}/category_codes", ["column_name", "value", "code"])
         fits = {}
         if "logistic_regression" in which:
             means, stds = PR.standardisation(self.model_input)
@@ -462,10 +465,10 @@ class FittedModels:
             fits["random_forest"] = (MD.forest_estimator(), lambda: MD.fit_forest(self.train, self.weights))
         if "gradient_boosting" in which:
             fits["gradient_boosting"] = (MD.boosted_estimator(), lambda: MD.fit_boosted(self.train))
+        self.paths = {name: f"{store}/{name}-{MD.settings_digest(est)}" for name, (est, _) in fits.items()}
         self.models = MD.fit_concurrently({
-            name: (lambda name=name, est=est, fit=fit: MD.fit_or_load(
-                spark, name, f"{store}/{name}-{MD.settings_digest(est)}", fit))
-            for name, (est, fit) in fits.items()})
+            name: (lambda name=name, fit=fit: MD.fit_or_load(spark, name, self.paths[name], fit))
+            for name, (_, fit) in fits.items()})
 
     def test_scores(self, name: str) -> DataFrame:
         if name == "logistic_regression":

@@ -55,7 +55,3 @@ USED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 # Text that CSV exports use for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "nan", "NaN", "None")
-
-
-def column_type(table: str, column: str) -> T.DataType:
-    return SCHEMAS[table][column].dataType

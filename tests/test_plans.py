@@ -14,7 +14,7 @@ def _plan(df):
 def test_plan_stays_in_the_jvm(spark, sf001, name):
     df = getattr(q, name)(spark, sf001)
     if name in ("feature_table", "roc_curve"):
-        df = q.FT.zero_filled_features(q._feature_rows(spark, sf001)) if name == "feature_table" else df
+        df = q.FT.zero_filled_features(q.feature_rows(spark, sf001)) if name == "feature_table" else df
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
