@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .clusters import cluster_vectors
 from .decontamination import benchmark_passages
 from .fingerprints import compare_with_edits
 from .languages import fit_centroids, identify_languages
 from .lm_scoring import cross_entropy_difference
 from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .personal_data import fit_field, personal_data
 from .pieces import decode, encode, load_pieces
 from .substring_dedup import remove_repeated_passages
@@ -100,3 +102,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
     return decode(encode(docs, pieces), pieces).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.xxhash64("decoded") == F.col("digest")).alias("restored"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of ``embeddings`` after five rounds of k-means with 40 centroids."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth one."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
