@@ -6,6 +6,10 @@ the node whose centre is nearest, which puts the leaves in order.  How many of t
 visits is calibrated: the number grows until a sample of queries finds the
 wanted share of its true neighbours.
 
+All queries visit their first leaves, then several times as many, and so on.  The
+worst neighbour that a query has so far bounds what later leaves have to return, so
+that the number of rows between the steps does not grow with the leaves visited.
+
 Queries and rows meet by leaf.  Large leaves are cut into parts on both sides,
 so that no task holds more than a bounded number of queries or one hot leaf.
 """
@@ -30,6 +34,7 @@ MAX_LEAVES = 2_000
 BRANCHES = 8
 CALIBRATION_QUERIES = 300
 PART_ROWS, PART_QUERIES = 100_000, 4_000
+WIDENING = 4                  # how many times more leaves every step visits
 _AT_ONCE = 256
 
 
@@ -173,28 +178,36 @@ def _visits(queries: DataFrame, tree: Tree, visits: int, sizes: dict[int, int],
     return queries.mapInArrow(run, "vec_id bigint, vector array<double>, leaves array<int>")
 
 
-def _search(index: DataFrame, visits: DataFrame, k: int, width: int) -> DataFrame:
-    """``query_id``, ``vec_id`` and ``score`` of the best rows of every leaf that a query visits, in each part of the leaf."""
-    asked = visits.select(F.explode("leaves").alias("leaf"), "vec_id", "vector")
+def _search(index: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the best rows of every leaf in a query's ``leaves``, in each part of the leaf.
+
+    Only rows that come before a query's (``bound``, ``bound_id``) are returned.
+    """
+    asked = queries.withColumn("leaf", F.explode("leaves")).drop("leaves")
     # One row per leaf, of which a tree has at most a few thousand.
     parts = F.broadcast(index.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("row_parts"))
-                        .join(visits.select(F.explode("leaves").alias("leaf")).groupBy("leaf")
+                        .join(asked.groupBy("leaf")
                               .agg(F.ceil(F.count("*") / PART_QUERIES).cast("int").alias("query_parts")), "leaf"))
 
+    bounds = ["bound", "bound_id"]
+
     def spread(rows: DataFrame, own: str, other: str, kind: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         return rows.join(parts, "leaf").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int")).withColumn(other, every).select(
-            "leaf", "row_parts", "query_parts", F.lit(kind).alias("kind"), "vec_id", F.col("vector").cast("array<float>").alias("vector"))
+            "leaf", "row_parts", "query_parts", F.lit(kind).alias("kind"), "vec_id", F.col("vector").cast("array<float>").alias("vector"), *bounds)
 
     cell = ["leaf", "row_parts", "query_parts"]
-    met = (spread(asked, "query_parts", "row_parts", 0).unionByName(spread(index, "row_parts", "query_parts", 1))
+    met = (spread(asked, "query_parts", "row_parts", 0)
+           .unionByName(spread(index.withColumns({"bound": F.lit(0.0), "bound_id": F.lit(0)}), "row_parts", "query_parts", 1))
            .repartition(*cell).sortWithinPartitions(*cell, "kind"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, waiting, best, ids, queries = None, [], None, None, None
+        current, waiting, best, ids, queries, bound, bound_id = None, [], None, None, None, None, None
 
         def result() -> pa.RecordBatch:
             query, found, score = best.rows()
+            new = (found != bound_id[query]) | (score != bound[query])
+            query, found, score = query[new], found[new], score[new]
             return pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"])
 
         for batch in batches:
@@ -209,13 +222,14 @@ def _search(index: DataFrame, visits: DataFrame, k: int, width: int) -> DataFram
                         yield result()
                     current, waiting, best = here, [], None
                 if keys[start, 3] == 0:
-                    waiting.append((own[start:stop], vectors[start:stop]))
+                    waiting.append((own[start:stop], vectors[start:stop], *(batch.column(n).to_numpy()[start:stop] for n in bounds)))
                     continue
                 if best is None:
                     if not waiting:
                         continue
-                    ids, queries = (np.concatenate(c) for c in zip(*waiting))
+                    ids, queries, bound, bound_id = (np.concatenate(c) for c in zip(*waiting))
                     best = Best(len(ids), k)
+                    best.scores[:], best.ids[:] = bound[:, None], bound_id[:, None]
                 for at in range(start, stop, _AT_ONCE):
                     part = own[at:min(at + _AT_ONCE, stop)]
                     best.offer(cosines(vectors[at:at + len(part)], queries), part, part[:, None] != ids)
@@ -252,5 +266,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     index = stored(_file_rows(different, tree, width), "index")
     visits = calibrated_visits(index, queries, n_queries, tree, k, recall, width)
     sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
-    found = _search(index, stored(_visits(queries, tree, visits, sizes, k, width), "visits"), k, width)
-    return first_of(found, ["query_id"], k, "score", "vec_id").select("query_id", "rank", "vec_id", "score")
+    plan = stored(_visits(queries, tree, visits, sizes, k, width), "visits")
+    most = plan.agg(F.max(F.size("leaves"))).first()[0] or 0
+    found, seen = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double"), 0
+    while seen < most:
+        step = max(seen * (WIDENING - 1), WIDENING)
+        worst = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"), F.col("vec_id").alias("bound_id"))
+        asked = (plan.withColumn("leaves", F.slice("leaves", seen + 1, step)).join(worst, "vec_id", "left")
+                 .fillna({"bound": float("-inf"), "bound_id": (1 << 63) - 1}))
+        better = found.drop("rank").unionByName(_search(index, asked, k, width))
+        seen += step
+        found = stored(first_of(better, ["query_id"], k, "score", "vec_id").select("query_id", "rank", "vec_id", "score"), f"after_{seen}")
+    return found

@@ -75,7 +75,7 @@ def test_clusters_of_few_and_repeated_rows(spark):
 def test_neighbours_match_brute_force(spark, monkeypatch):
     x = made_up(5, 900, 8)
     x[7] = 0
-    for name, value in {"LEAF_ROWS": 40, "PART_ROWS": 25, "PART_QUERIES": 10}.items():
+    for name, value in {"LEAF_ROWS": 15, "PART_ROWS": 25, "PART_QUERIES": 10}.items():
         monkeypatch.setattr(neighbours, name, value)
     got = neighbours.nearest_neighbours(table(spark, x), F.col("vec_id") % 9 == 0, width=8).collect()
     found, hits = {}, 0
