@@ -5,23 +5,27 @@ on the whole corpus.  Both have the same vocabulary and smoothing, so that a
 token's losses differ only by what the two corpora contain.  Negative
 differences mark text that is more like the target.
 
-The counts are tables that grow with the corpus.  Each distinct pair of tokens
-gets its two losses once, and they are joined to the pairs of every text.
+All words and pairs of words of the corpus are counted, however many there are.
+The texts are dealt into slices of about ``SLICE_BYTES``.  Each slice asks once for
+every word and pair that it has, which also tells how often it has them.  The
+questions meet by the hash of what they ask for, are added up, and go
+back as plain arrays in the order of the slice's own sorted questions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .text import BYTE_VALUES, SEPARATORS, mix, range_hashes, signed, text_slices
+from .text import BYTE_VALUES, SEPARATORS, mix, range_hashes, release_memory, text_slices
 
 BACK_OFF = 5.0
+SLICE_BYTES = 32 << 20
 _U = np.uint64
 _START = _U(1)
 # What a byte does: 0 separates tokens, 1 is part of a word, 2 is a token, 3 starts a character of three bytes that is a token.
@@ -52,76 +56,105 @@ def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return rows, words, before
 
 
-def _pair(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(mix(before) ^ words)
+# The lowest two bits of a key tell what it counts: a pair, a token, or a token with another one after it.
+_PAIR, _WORD, _BEFORE = (_U(k) for k in range(3))
 
 
-def _sums(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, the place of one occurrence of each, and the sums of the weights."""
-    found, places, which = np.unique(keys, return_index=True, return_inverse=True)
-    return found, places, *[np.bincount(which, w, minlength=len(found)).astype(np.int64) for w in weights]
+def _keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Keys of the pair, the token and the token before it, a row each."""
+    hashes = np.stack([mix(mix(before) ^ words), mix(words), mix(before)])
+    return (hashes & ~_U(3)) | np.array([[_PAIR], [_WORD], [_BEFORE]])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, data, at in text_slices(batches):
-        rows, words, before = _tokens(data, at)
-        wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)[rows]
-        none, one = np.zeros(len(rows)), np.ones(len(rows))
-        found, _, *sums = _sums(np.concatenate([words, before]), np.append(one, none), np.append(wanted, none),
-                                np.append(none, one), np.append(none, wanted))
-        yield pa.RecordBatch.from_arrays([pa.array(signed(found)), *map(pa.array, sums)],
-                                         ["word", "background", "target", "background_before", "target_before"])
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their lowest bytes first, then all second ones and so on, which lets small numbers compress."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, data, at in text_slices(batches):
-        rows, words, before = _tokens(data, at)
-        wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)[rows]
-        found, places, *sums = _sums(_pair(words, before), np.ones(len(rows)), wanted)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(signed(found)), pa.array(signed(words[places])), pa.array(signed(before[places])), *map(pa.array, sums)],
-            ["pair", "word", "before", "background", "target"])
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1)
 
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of every text and how often it has them; a text without tokens has one null pair, 0 times."""
-    for part, data, at in text_slices(batches):
-        rows, words, before = _tokens(data, at)
-        pairs = _pair(words, before)
-        order = np.lexsort((pairs, rows))
-        rows, pairs = rows[order], pairs[order]
-        new = np.flatnonzero(np.append(True, (np.diff(rows) > 0) | (pairs[1:] != pairs[:-1]))) if len(rows) else np.zeros(0, int)
-        empty = np.setdiff1d(np.arange(part.num_rows), rows)
-        row = pa.array(np.concatenate([rows[new], empty]).astype(np.int64))
-        none = np.arange(len(row)) >= len(new)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("row").take(row), part.column("doc_id").take(row),
-             pa.array(np.append(signed(pairs[new]), np.zeros(len(empty), np.int64)), mask=none),
-             pa.array(np.append(np.diff(np.append(new, len(rows))), np.zeros(len(empty), np.int64)).astype(np.int64))],
-            ["row", "doc_id", "pair", "n"])
-
-
-def pair_losses(corpus: DataFrame) -> DataFrame:
-    """``pair``, ``target_loss`` and ``background_loss`` in bits of every distinct pair of tokens of ``corpus``.
-
-    The chance of a token after another backs off to its chance anywhere.
-    """
-    checkpoint_root(corpus.sparkSession)
-    names = ["background", "target", "background_before", "target_before"]
-    words = (corpus.mapInArrow(_count_words, "word bigint, " + ", ".join(f"{n} bigint" for n in names))
-             .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).checkpoint())
-    total = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names[:2]]).first()
-    pairs = (corpus.mapInArrow(_count_pairs, "pair bigint, word bigint, before bigint, background bigint, target bigint")
-             .groupBy("pair").agg(F.min("word").alias("word"), F.min("before").alias("before"),
-                                  F.sum("background").alias("background"), F.sum("target").alias("target")))
+def _sum(places: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount(places, weights, minlength=n).astype(np.int64)
 
-    def loss(model: str) -> Column:
-        anywhere = (F.col(f"{model}_word") + 0.5) / (total[model] + 0.5 * max(total["words"], 1))
-        return -F.log2((F.col(model) + BACK_OFF * anywhere) / (F.col(f"{model}_before") + BACK_OFF))
 
-    return (pairs.join(words.select("word", *[F.col(n).alias(f"{n}_word") for n in names[:2]]), "word")
-            .join(words.select(F.col("word").alias("before"), *names[2:]), "before")
-            .select("pair", loss("target").alias("target_loss"), loss("background").alias("background_loss")))
+def _slice_tokens(texts: pa.Table) -> tuple[np.ndarray, list[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]]:
+    """All keys of a slice, sorted, and for a few texts at a time: the rows, each token's row, their distinct keys, and which are each token's."""
+    parts = []
+    for part, data, at in text_slices(texts.to_batches()):
+        rows, words, before = _tokens(data, at)
+        keys, which = np.unique(_keys(words, before), return_inverse=True)
+        parts.append((part.drop_columns("text"), rows.astype(np.int32), keys, which.reshape(3, -1).astype(np.int32)))
+    return np.unique(np.concatenate([np.zeros(0, _U), *[p[2] for p in parts]])), parts
+
+
+def _questions(buckets: int):
+    """For ``applyInArrow``: how often a slice has each of its keys, by bucket of the keys' highest bits."""
+    def run(texts: pa.Table) -> pa.Table:
+        every, parts = _slice_tokens(texts)
+        counts = np.zeros((2, len(every)), dtype=np.int64)
+        for part, rows, keys, which in parts:
+            wanted = part.column("is_target").to_numpy(zero_copy_only=False)[rows]
+            places = np.searchsorted(every, keys)
+            for count, weight in zip(counts, (np.ones(len(rows)), wanted)):
+                count[places] += _sum(which.reshape(-1), np.tile(weight, 3), len(keys))
+        bucket = ((every >> _U(32)) * _U(buckets)) >> _U(32)
+        found, firsts = np.unique(bucket, return_index=True)
+        cuts = list(zip(firsts, [*firsts[1:], len(every)]))
+        release_memory()
+        # Keys are sorted, so the steps between them are smaller numbers.
+        return pa.table({"slice": pa.array(np.repeat(texts.column("slice")[0].as_py(), len(found)), pa.int64()), "bucket": found.astype(np.int64),
+                         "keys": pa.array([_planes(np.diff(every[a:b], prepend=_U(0))) for a, b in cuts], pa.binary()),
+                         "background": pa.array([_planes(counts[0, a:b]) for a, b in cuts], pa.binary()),
+                         "target": pa.array([_planes(counts[1, a:b]) for a, b in cuts], pa.binary())})
+
+    return run
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """For ``applyInArrow``: the corpus counts of all keys of a bucket for every slice that asked.
+
+    One more row, without a slice, has the number of different tokens and of all tokens.
+    """
+    lists = [np.cumsum(_numbers(k).view(_U), dtype=_U) for k in asked.column("keys").to_pylist()]
+    keys, which = np.unique(np.concatenate(lists), return_inverse=True)
+    cuts = np.cumsum([len(k) for k in lists])[:-1]
+    totals = [_sum(which, np.concatenate([_numbers(c) for c in asked.column(n).to_pylist()]), len(keys)) for n in ("background", "target")]
+    words = keys & _U(3) == _WORD
+    back = [[_planes(total[part]) for part in np.split(which, cuts)] for total in totals]
+    release_memory()
+    none = [0] * len(lists)
+    return pa.table({"slice": pa.array([*asked.column("slice").to_pylist(), None], pa.int64()), "bucket": pa.array([*asked.column("bucket").to_pylist(), None], pa.int64()),
+                     "background": pa.array([*back[0], None], pa.binary()), "target": pa.array([*back[1], None], pa.binary()),
+                     "words": [*none, int(words.sum())], "background_tokens": [*none, int(totals[0][words].sum())],
+                     "target_tokens": [*none, int(totals[1][words].sum())]})
+
+
+def _losses(words: int, tokens: dict[str, int]):
+    """For ``applyInArrow`` on a slice's texts and answers: bits a token of every text under both models.
+
+    ``words`` is the size of the vocabulary, which includes the start of a text.
+    """
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        every, parts = _slice_tokens(texts)
+        answers = answers.sort_by("bucket")
+        counts = {n: np.concatenate([np.zeros(0, np.int64), *map(_numbers, answers.column(n).to_pylist())]) for n in tokens}
+        out = []
+        for part, rows, keys, which in parts:
+            places, sizes = np.searchsorted(every, keys), np.bincount(rows, minlength=part.num_rows)
+            columns = {"doc_id": part.column("doc_id"), "tokens": pa.array(sizes)}
+            for name, total in tokens.items():
+                pair, word, before = counts[name][places][which]
+                # The chance of a token after another backs off to its chance anywhere.
+                anywhere = (word + 0.5) / (total + 0.5 * words)
+                bits = -np.log2((pair + BACK_OFF * anywhere) / (before + BACK_OFF))
+                columns[f"{name}_loss"] = pa.array(np.bincount(rows, bits, minlength=len(sizes)) / np.maximum(sizes, 1))
+            out.append(pa.table(columns))
+        release_memory()
+        return pa.concat_tables(out).select(["doc_id", "tokens", "target_loss", "background_loss"])
+
+    return run
 
 
 def cross_entropy_difference(corpus: DataFrame) -> DataFrame:
@@ -131,10 +164,18 @@ def cross_entropy_difference(corpus: DataFrame) -> DataFrame:
     background model counts all rows, the target model those with ``is_target``.
     Texts without a token (null or blank) have losses and difference 0.
     """
-    rows = corpus.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    pairs = (rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-             .mapInArrow(_text_pairs, "row bigint, doc_id bigint, pair bigint, n bigint"))
-    mean = lambda name: F.coalesce(F.sum(F.col("n") * F.col(name)) / F.greatest(F.sum("n"), F.lit(1)), F.lit(0.0)).alias(name)
-    return (pairs.join(pair_losses(rows.select("text", "is_target")), "pair", "left").groupBy("row", "doc_id")
-            .agg(F.sum("n").alias("tokens"), mean("target_loss"), mean("background_loss")).drop("row")
-            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))
+    spark = corpus.sparkSession
+    size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = size // SLICE_BYTES + 1
+    texts = corpus.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                          "text", F.coalesce("is_target", F.lit(False)).alias("is_target")).groupBy("slice")
+    path = f"{checkpoint_root(spark)}/carepath/token_counts/{uuid.uuid4().hex}"
+    (texts.applyInArrow(_questions(slices), "slice bigint, bucket bigint, keys binary, background binary, target binary").groupBy("bucket")
+     .applyInArrow(_answers, "slice bigint, bucket bigint, background binary, target binary, words bigint, background_tokens bigint, target_tokens bigint")
+     .write.parquet(path))
+    answers = spark.read.parquet(path)
+    total = answers.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("words", "background_tokens", "target_tokens")]).first()
+    counts = answers.where(F.col("slice").isNotNull()).select("slice", "bucket", "background", "target").groupBy("slice")
+    scored = texts.cogroup(counts).applyInArrow(_losses(total["words"] + 1, {n: total[f"{n}_tokens"] for n in ("target", "background")}),
+                                                "doc_id bigint, tokens bigint, target_loss double, background_loss double")
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
