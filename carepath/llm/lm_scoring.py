@@ -15,6 +15,7 @@ back as plain arrays in the order of the slice's own sorted questions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from ..session import checkpoint_root
 from .text import BYTE_VALUES, SEPARATORS, mix, range_hashes, release_memory, text_slices
 
 BACK_OFF = 5.0
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 _U = np.uint64
 _START = _U(1)
 # What a byte does: 0 separates tokens, 1 is part of a word, 2 is a token, 3 starts a character of three bytes that is a token.
@@ -66,48 +67,50 @@ def _keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (hashes & ~_U(3)) | np.array([[_PAIR], [_WORD], [_BEFORE]])
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers with all their lowest bytes first, then all second ones and so on, which lets small numbers compress."""
-    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all their lowest bytes first, then all second ones and so on."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1)
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view(np.int64).reshape(-1)
 
 
 def _sum(places: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(places, weights, minlength=n).astype(np.int64)
 
 
-def _slice_tokens(texts: pa.Table) -> tuple[np.ndarray, list[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]]:
-    """All keys of a slice, sorted, and for a few texts at a time: the rows, each token's row, their distinct keys, and which are each token's."""
-    parts = []
+def _tokens_of(texts: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: the rows, each token's row, their distinct keys, and the places of each token's three keys."""
     for part, data, at in text_slices(texts.to_batches()):
         rows, words, before = _tokens(data, at)
         keys, which = np.unique(_keys(words, before), return_inverse=True)
-        parts.append((part.drop_columns("text"), rows.astype(np.int32), keys, which.reshape(3, -1).astype(np.int32)))
-    return np.unique(np.concatenate([np.zeros(0, _U), *[p[2] for p in parts]])), parts
+        yield part, rows, keys, which.reshape(3, -1)
 
 
 def _questions(buckets: int):
     """For ``applyInArrow``: how often a slice has each of its keys, by bucket of the keys' highest bits."""
     def run(texts: pa.Table) -> pa.Table:
-        every, parts = _slice_tokens(texts)
-        counts = np.zeros((2, len(every)), dtype=np.int64)
-        for part, rows, keys, which in parts:
+        found = [(np.zeros(0, _U), np.zeros((2, 0), np.int64))]
+        for part, rows, keys, which in _tokens_of(texts):
             wanted = part.column("is_target").to_numpy(zero_copy_only=False)[rows]
-            places = np.searchsorted(every, keys)
-            for count, weight in zip(counts, (np.ones(len(rows)), wanted)):
-                count[places] += _sum(which.reshape(-1), np.tile(weight, 3), len(keys))
+            found.append((keys, np.stack([_sum(which.reshape(-1), np.tile(w, 3), len(keys)) for w in (np.ones(len(rows)), wanted)])))
+        keys, counts = (np.concatenate(c, axis=-1) for c in zip(*found))
+        every, which = np.unique(keys, return_inverse=True)
+        counts = [_sum(which, c, len(every)) for c in counts]
+        del found, keys, which
         bucket = ((every >> _U(32)) * _U(buckets)) >> _U(32)
-        found, firsts = np.unique(bucket, return_index=True)
+        buckets_met, firsts = np.unique(bucket, return_index=True)
         cuts = list(zip(firsts, [*firsts[1:], len(every)]))
         release_memory()
         # Keys are sorted, so the steps between them are smaller numbers.
-        return pa.table({"slice": pa.array(np.repeat(texts.column("slice")[0].as_py(), len(found)), pa.int64()), "bucket": found.astype(np.int64),
-                         "keys": pa.array([_planes(np.diff(every[a:b], prepend=_U(0))) for a, b in cuts], pa.binary()),
-                         "background": pa.array([_planes(counts[0, a:b]) for a, b in cuts], pa.binary()),
-                         "target": pa.array([_planes(counts[1, a:b]) for a, b in cuts], pa.binary())})
+        return pa.table({"slice": pa.array(np.repeat(texts.column("slice")[0].as_py(), len(buckets_met)), pa.int64()), "bucket": buckets_met.astype(np.int64),
+                         "keys": pa.array([_pack(np.diff(every[a:b], prepend=_U(0))) for a, b in cuts], pa.binary()),
+                         "background": pa.array([_pack(counts[0][a:b]) for a, b in cuts], pa.binary()),
+                         "target": pa.array([_pack(counts[1][a:b]) for a, b in cuts], pa.binary())})
 
     return run
 
@@ -117,12 +120,12 @@ def _answers(asked: pa.Table) -> pa.Table:
 
     One more row, without a slice, has the number of different tokens and of all tokens.
     """
-    lists = [np.cumsum(_numbers(k).view(_U), dtype=_U) for k in asked.column("keys").to_pylist()]
+    lists = [np.cumsum(_unpack(k).view(_U), dtype=_U) for k in asked.column("keys").to_pylist()]
     keys, which = np.unique(np.concatenate(lists), return_inverse=True)
     cuts = np.cumsum([len(k) for k in lists])[:-1]
-    totals = [_sum(which, np.concatenate([_numbers(c) for c in asked.column(n).to_pylist()]), len(keys)) for n in ("background", "target")]
+    totals = [_sum(which, np.concatenate([_unpack(c) for c in asked.column(n).to_pylist()]), len(keys)) for n in ("background", "target")]
     words = keys & _U(3) == _WORD
-    back = [[_planes(total[part]) for part in np.split(which, cuts)] for total in totals]
+    back = [[_pack(total[part]) for part in np.split(which, cuts)] for total in totals]
     release_memory()
     none = [0] * len(lists)
     return pa.table({"slice": pa.array([*asked.column("slice").to_pylist(), None], pa.int64()), "bucket": pa.array([*asked.column("bucket").to_pylist(), None], pa.int64()),
@@ -137,11 +140,12 @@ def _losses(words: int, tokens: dict[str, int]):
     ``words`` is the size of the vocabulary, which includes the start of a text.
     """
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        every, parts = _slice_tokens(texts)
+        # The same sorted keys that the slice asked for.
+        every = np.unique(np.concatenate([np.zeros(0, _U), *[keys for _, _, keys, _ in _tokens_of(texts)]]))
         answers = answers.sort_by("bucket")
-        counts = {n: np.concatenate([np.zeros(0, np.int64), *map(_numbers, answers.column(n).to_pylist())]) for n in tokens}
+        counts = {n: np.concatenate([np.zeros(0, np.int64), *map(_unpack, answers.column(n).to_pylist())]) for n in tokens}
         out = []
-        for part, rows, keys, which in parts:
+        for part, rows, keys, which in _tokens_of(texts):
             places, sizes = np.searchsorted(every, keys), np.bincount(rows, minlength=part.num_rows)
             columns = {"doc_id": part.column("doc_id"), "tokens": pa.array(sizes)}
             for name, total in tokens.items():
