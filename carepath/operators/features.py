@@ -8,7 +8,8 @@ profile reaches admission rows through the timeline bucket summary of
 row-level join on the patient key, so a patient holding a large share of all
 admissions does not end up in one task.
 
-Look-back counts and point-in-time totals are as-of counts computed by the
+Look-back counts come from totals per patient and day
+(:func:`carepath.operators.timeline.count_within_days`), point-in-time totals from the
 bucketed sweep :func:`carepath.operators.timeline.count_events_before`.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.keywords import HIGH_RISK_KEYWORDS, keyword_match, keyword_slug, matched_keywords
 from ..functions.timecalc import DAY_US, elapsed_days, epoch_us, ntz_literal, weekday_monday0
 from .cohort import LABEL, label_admissions
-from .timeline import count_events_before
+from .timeline import count_events_before, count_within_days
 
 LOOKBACK_DAYS = (30, 90, 180, 365)
 POLYPHARMACY_MIN_ROWS = 5
@@ -122,39 +123,15 @@ def high_risk_count(start: Column, keywords: Sequence[str] = HIGH_RISK_KEYWORDS)
 
 # ---------------------------------------------------------------- admission level
 
-def prior_admission_counts(cohort: DataFrame,
-                           lookback_days: Sequence[int] = LOOKBACK_DAYS,
-                           bucket_us: int = DAY_US) -> DataFrame:
-    """Look-back counts keyed by ``Id`` for every cohort row with a non-null ``START``.
-
-    Probes come straight from the cohort rather than from labelled rows, so
-    the sweep does not depend on the labelling windows.
-
-    ``PRIOR_ADMITS_N`` counts the patient's cohort starts in
-    ``[START - N days, START)``: the difference of two as-of counts, strictly
-    before ``START`` and strictly before ``START - N days``.
-    """
-    events = (cohort.where(F.col("START").isNotNull())
-              .select("PATIENT", epoch_us(F.col("START")).alias("_t")))
-    offsets = [0, *lookback_days]
-    probes = (cohort.where(F.col("START").isNotNull())
-              .select("Id", "PATIENT", epoch_us(F.col("START")).alias("_s"))
-              .withColumn("_n", F.explode(F.array(*[F.lit(n) for n in offsets])))
-              .withColumn("_p", F.col("_s") - F.col("_n").cast("bigint") * F.lit(DAY_US)))
-    counted = count_events_before(probes, events, "PATIENT", "_p", "_t",
-                                  out_col="_before", bucket_us=bucket_us)
-    pivot = counted.groupBy("Id").agg(
-        *[F.max(F.when(F.col("_n") == n, F.col("_before"))).alias(f"_b{n}") for n in offsets])
-    return pivot.select("Id", *[
-        (F.col("_b0") - F.col(f"_b{n}")).cast("bigint").alias(f"PRIOR_ADMITS_{n}")
-        for n in lookback_days])
+def prior_admission_counts(cohort: DataFrame, lookback_days: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
+    """``PRIOR_ADMITS_N``, the patient's cohort starts in ``[START - N days, START)``, by ``Id``, for every row with a ``START``."""
+    return count_within_days(cohort, "PATIENT", "START", "Id", lookback_days, [f"PRIOR_ADMITS_{n}" for n in lookback_days])
 
 
 def prior_admissions(rows: DataFrame, cohort: DataFrame,
-                     lookback_days: Sequence[int] = LOOKBACK_DAYS,
-                     bucket_us: int = DAY_US) -> DataFrame:
+                     lookback_days: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
     """Look-back counts for every row; a null ``START`` gives 0 everywhere."""
-    counts = prior_admission_counts(cohort, lookback_days, bucket_us)
+    counts = prior_admission_counts(cohort, lookback_days)
     out = rows.select("Id").join(counts, "Id", "left")
     return out.select("Id", *[F.coalesce(F.col(f"PRIOR_ADMITS_{n}"), F.lit(0)).cast("bigint")
                               .alias(f"PRIOR_ADMITS_{n}") for n in lookback_days])
@@ -259,7 +236,7 @@ def feature_rows(cohort: DataFrame, patients: DataFrame, conditions: DataFrame,
         profile = profile.drop("TOTAL_CONDITIONS", "TOTAL_MEDICATIONS")
     rows = label_admissions(cohort, keep_last=keep_last, key_attributes=profile,
                             bucket_us=bucket_us)
-    prior = prior_admission_counts(cohort, bucket_us=bucket_us)
+    prior = prior_admission_counts(cohort)
     procs = procedure_counts(procedures).withColumnRenamed("ENCOUNTER", "Id")
     if point_in_time:
         as_of = point_in_time_counts(cohort, conditions, medications, bucket_us).select(

@@ -173,3 +173,34 @@ def latest_values(probes: DataFrame, events: DataFrame, key: str, probe_ts: str,
     return (sweep.join(known, [key, _B], "left")
             .withColumns({v: F.coalesce(F.col(v), F.col(f"{_PRE}_{v}")) for v in values})
             .drop(_T, _B, _E, *[f"{_PRE}_{v}" for v in values]))
+
+
+def count_within_days(rows: DataFrame, key: str, ts: str, tie: str, days: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """``tie`` and, for each of ``days``, how many rows of the same key lie in ``[ts - N days, ts)``, as ``names``.
+
+    ``tie`` identifies a row.  Rows without a key or time are left out.
+
+    Nearly all of a count comes from totals per key and calendar day.  Only the
+    first day of a look-back is cut by the row's own time of day, and only
+    where the key has rows on that day are they compared one by one.
+    """
+    events = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        key, tie, F.col(ts).alias(_T), F.unix_date(F.col(ts).cast("date")).alias(_B))
+    timeline = Window.partitionBy(key).orderBy(_B)
+    whole, edges = [f"{n}_whole" for n in names], [f"{n}_edge" for n in names]
+    between = lambda low, high: F.coalesce(F.sum(_N).over(timeline.rangeBetween(low, high)), F.lit(0))
+    totals = events.groupBy(key, _B).agg(F.count("*").alias(_N)).select(
+        key, _B, *[between(1 - n, -1).alias(c) for n, c in zip(days, whole)], *[between(-n, -n).alias(c) for n, c in zip(days, edges)])
+    earlier_that_day = F.rank().over(Window.partitionBy(key, _B).orderBy(_T)) - 1
+    counted = events.withColumn(_CNT, earlier_that_day).join(totals, [key, _B])
+    cut = F.filter(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(n).alias("n"), F.col(c).alias("rows"))
+                             for k, (n, c) in enumerate(zip(days, edges))]), lambda e: e["rows"] > 0)
+    probes = (counted.select(key, tie, _T, _B, F.explode(cut).alias(_E))
+              .select(key, tie, (F.col(_T) - F.make_dt_interval(F.col(f"{_E}.n"))).alias(_T), (F.col(_B) - F.col(f"{_E}.n")).alias(_B), _E))
+    # At equal times the probe comes first, so that only rows before it are taken off the day's total.
+    order = Window.partitionBy(key, _B).orderBy(_T, F.col(_E).isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = (probes.unionByName(events.drop(tie), allowMissingColumns=True)
+            .withColumn(_C, F.count(F.when(F.col(_E).isNull(), 1)).over(order)).where(F.col(_E).isNotNull())
+            .groupBy(tie).agg(*[F.sum(F.when(F.col(f"{_E}.k") == k, F.col(f"{_E}.rows") - F.col(_C))).alias(c) for k, c in enumerate(edges)]))
+    return counted.drop(*edges).join(late, tie, "left").select(tie, *[
+        (F.col(_CNT) + F.col(w) + F.coalesce(F.col(e), F.lit(0))).cast("bigint").alias(n) for n, w, e in zip(names, whole, edges)])

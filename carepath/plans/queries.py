@@ -41,6 +41,13 @@ def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.admission_cohort(_encounters(spark, data_dir))
 
 
+def write_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's few columns as a table of its own, for plans that read it several times."""
+    path = run_dir(spark, data_dir, "cohort")
+    _cohort(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _labelled_with_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_admissions(_cohort(spark, data_dir), keep_last=True)
 
@@ -207,7 +214,7 @@ def ingest_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str, *, keep_last: bool = False, point_in_time: bool = False) -> DataFrame:
     """Labelled admissions with every feature input (see :func:`carepath.operators.features.feature_rows`)."""
-    return FT.feature_rows(_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
+    return FT.feature_rows(write_cohort(spark, data_dir), _patients(spark, data_dir), _conditions(spark, data_dir),
                            _medications(spark, data_dir, with_start=point_in_time), _procedures(spark, data_dir),
                            keep_last=keep_last, point_in_time=point_in_time)
 

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from carepath.functions.timecalc import epoch_us
-from carepath.operators.timeline import count_events_before, ordered_neighbours
+from carepath.operators.timeline import count_events_before, count_within_days, ordered_neighbours
 
 
 def _rows(seed=11, n=600):
@@ -63,3 +63,13 @@ def test_range_strategy_matches_brute_force(spark):
     got = {r["id"]: (r["rank_in_key"], r["next_ts"], r["has_next"])
            for r in ordered_neighbours(df, "key", "t", "id", strategy="range", range_partitions=9).collect()}
     assert got == _brute_neighbours(rows)
+
+
+def test_count_within_days_matches_brute_force(spark):
+    rows = _rows(seed=8)
+    df = spark.createDataFrame(rows, "id string, key string, t timestamp_ntz").repartition(5)
+    got = {r["id"]: (r["a"], r["b"]) for r in count_within_days(df, "key", "t", "id", (1, 7), ("a", "b")).collect()}
+    present = [r for r in rows if r[2] is not None]
+    for rid, key, t in present:
+        assert got.pop(rid) == tuple(sum(1 for _, k, u in present if k == key and t - datetime.timedelta(days=n) <= u < t) for n in (1, 7))
+    assert not got
