@@ -1,10 +1,10 @@
-"""Benchmark passages in a training corpus, found by counting shared runs of words.
+"""Benchmark passages in a training corpus, found by spaced seeds.
 
-Every run of a few words of an item is looked up at every word of every
-document, and equal runs give the shift at which the item may lie there.  A
-replaced word breaks only the runs that hold it, so a passage with few enough
-replaced words keeps a known number of runs, wherever those words are.  Shifts
-with fewer runs are dropped, the others are compared word by word.
+A seed is a fixed mask that picks a few of some consecutive words and ignores the
+others.  The words that it picks are hashed at every place of every item and
+document, and equal hashes give the shift at which the item may lie there.
+The masks are chosen so that at least one of their places is free of replaced
+words, however these are spread.  Every shift is then compared word by word.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words of a run at most.  Short items and many allowed replacements need shorter runs.
-RUN_WORDS = 3
+# Masks by the least number of words that a passage must have for them: the places of the words that they pick.  With up to a
+# fifth of its words replaced, a passage keeps a place where none of the picked words is.  A replaced word spoils at most one
+# place for each word that a mask picks, which proves this from 21 words on.  Shorter passages are proved by trying all patterns.
+MASKS = {1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2),), 4: ((0, 1, 3),), 5: ((0, 2),), 7: ((0, 1, 3),),
+         10: ((0, 1, 2, 4), (0, 1, 4, 6)), 15: ((0, 1, 2, 4),)}
 STRETCH_WORDS, PERCENT = 25, 80
-MAX_BROADCAST_RUNS = 500_000
+MAX_BROADCAST_SEEDS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -23,30 +26,17 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _runs(rows: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
-    """``keys``, ``run`` (a hash), ``length`` and ``place`` of the runs of each of ``lengths`` words from every word on.
+def _seeds(rows: DataFrame, keys: list[str], masks: list[tuple[int, ...]]) -> DataFrame:
+    """``keys``, ``seed`` (a hash), ``mask`` (its number) and ``place`` for each of ``masks`` at every word.
 
-    Runs cut short by the end of the text are included; no complete run equals them.
+    Seeds cut short by the end of the text are included; no complete seed equals them.
     """
-    def hashed(length: int) -> Column:
-        return F.transform("words", lambda w, i: F.xxhash64(F.lit(length), w, *[F.get("words", i + k) for k in range(1, length)]))
+    def hashed(mask: tuple[int, ...]) -> Column:
+        return F.transform("words", lambda w, i: F.xxhash64(F.lit(str(mask)), w, *[F.get("words", i + k) for k in mask[1:]]))
 
     size = F.size("words")
-    return (rows.where(size > 0).select(*keys, size.alias("size"), F.posexplode(F.concat(*map(hashed, lengths))).alias("nth", "run"))
-            .select(*keys, "run", F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("nth") / F.col("size")).cast("int")).alias("length"),
-                    (F.col("nth") % F.col("size")).alias("place")))
-
-
-def _with_rule(items: DataFrame, stretch_words: int, percent: int) -> DataFrame:
-    """``items`` with ``run_words`` and ``least``, the number of such runs that a passage shares with its item at least.
-
-    A stretch of ``n`` words has ``n - k + 1`` runs of ``k`` words, and each replaced word breaks at most ``k`` of them.
-    """
-    n = F.least(F.size("words"), F.lit(stretch_words))
-    replaced = F.floor(n * (100 - percent) / 100)
-    run_words = F.greatest(F.lit(1), F.least(F.lit(RUN_WORDS), F.floor(n / (replaced + 1)))).cast("int")
-    return (items.where(n > 0).withColumn("run_words", run_words)
-            .withColumn("least", F.greatest(F.lit(1), n + 1 - (replaced + 1) * F.col("run_words"))))
+    return (rows.where(size > 0).select(*keys, size.alias("size"), F.posexplode(F.concat(*map(hashed, masks))).alias("nth", "seed"))
+            .select(*keys, "seed", F.floor(F.col("nth") / F.col("size")).cast("int").alias("mask"), (F.col("nth") % F.col("size")).alias("place")))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, stretch_words: int = STRETCH_WORDS,
@@ -63,22 +53,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, stretch_words: int
     item of one word matches every document with that word.  Rows without an id
     are left out.  Repeated rows give one result.
     """
+    if percent < PERCENT:
+        raise ValueError(f"the masks find passages of which at least {PERCENT} % of the words are equal")
     items = (benchmark.where("item_id IS NOT NULL").select("item_id", _words(F.col("text")).alias("words")).distinct())
-    ruled = _with_rule(items, stretch_words, percent)
-    lengths = sorted(r.run_words for r in ruled.select("run_words").distinct().collect()) or [RUN_WORDS]
-    item_size = F.size("words").alias("item_size")
-    runs = (_runs(ruled.select("item_id", "run_words", "least", item_size, "words"), ["item_id", "run_words", "least", "item_size"], lengths)
-            .where((F.col("length") == F.col("run_words")) & (F.col("place") + F.col("length") <= F.col("item_size")))
-            # A run that is the whole item proves the passage, so that one of its places in a document is enough.
-            .select("run", "item_id", "least", F.col("place").alias("item_place"), (F.col("length") == F.col("item_size")).alias("whole")))
-    if runs.count() <= MAX_BROADCAST_RUNS:
-        runs = F.broadcast(runs)
+    size = F.size("words")
+    floors = F.filter(F.array(*map(F.lit, MASKS)), lambda k: k <= F.least(size, F.lit(stretch_words)))
+    ruled = items.where(size > 0).withColumn("least_words", F.array_max(floors))
+    # At most one row per entry of the table.
+    used = sorted(r.least_words for r in ruled.select("least_words").distinct().collect()) or [1]
+    masks = sorted({mask for k in used for mask in MASKS[k]})
+    wanted = F.array(*[F.array(*[F.lit(k) for k in used if mask in MASKS[k]]) for mask in masks])
+    seeds = (_seeds(ruled.select("item_id", "least_words", size.alias("item_size"), "words"), ["item_id", "least_words", "item_size"], masks)
+             .withColumn("span", F.get(F.array(*[F.lit(mask[-1] + 1) for mask in masks]), "mask"))
+             .where(F.array_contains(F.get(wanted, F.col("mask")), F.col("least_words")) & (F.col("place") + F.col("span") <= F.col("item_size")))
+             # A seed that picks the whole item proves the passage, so that one of its places in a document is enough.
+             .select("seed", "item_id", F.col("place").alias("item_place"), (F.col("item_size") <= 3).alias("whole")))
+    if seeds.count() <= MAX_BROADCAST_SEEDS:
+        seeds = F.broadcast(seeds)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     shift = F.col("place") - F.col("item_place")
-    shifts = (_runs(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], lengths).join(runs, "run")
-              .groupBy("doc_id", "item_id", F.when(~F.col("whole"), shift).alias("at"))
-              .agg(F.min(shift).alias("shift"), F.count("*").alias("shared"), F.min("least").alias("least"))
-              .where("shared >= least").select("doc_id", "item_id", "shift"))
+    shifts = (_seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], masks).join(seeds, "seed")
+              .groupBy("doc_id", "item_id", F.when(~F.col("whole"), shift).alias("at")).agg(F.min(shift).alias("shift"))
+              .select("doc_id", "item_id", "shift"))
     aligned = (shifts.join(texts, "doc_id").select("doc_id", "item_id", "shift", _words(F.col("text")).alias("found"))
                .join(items, "item_id"))
     n = F.size("words")
