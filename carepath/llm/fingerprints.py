@@ -1,8 +1,11 @@
 """Merkle fingerprints of documents: equal roots mean equal texts, differing branches locate edits.
 
-The leaves of the tree are paragraphs: lines, and pieces of ``PIECE_CHARS``
-characters of longer lines.  A section is a run of paragraphs that ends after
-a paragraph whose digest ends in 0, so that an inserted paragraph changes its
+The leaves of the tree are paragraphs: lines, cut after every word that ends in
+one of ``LAST_LETTERS``.  Where a line is cut depends on the words there and not on
+their position, so that an edit inside a line changes the paragraph around it
+and leaves the others as they are.  Only a stretch of ``LONGEST`` characters without
+such a word is cut by its length.  A section is a run of paragraphs that ends after
+a paragraph whose digest ends in 0, so that a changed or inserted paragraph changes its
 own section only.  The root is the SHA-256 of the sections' digests.
 
 A fingerprint is a string: the root, a colon, and the paragraph digests of each
@@ -18,14 +21,17 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-PIECE_CHARS = 32
+# About one word in seven ends in these in English, French, German and Spanish; the signs end clauses in Chinese and Japanese.
+LAST_LETTERS, LAST_SIGNS = "rt", "\u3001\u3002\uff0c"
+LONGEST = 256
+PARAGRAPH = r"[^\n]{0,%d}?(?:[%s] |[%s\n])|[^\n]{1,%d}" % (LONGEST, LAST_LETTERS, LAST_SIGNS, LONGEST)
 LISTED_DIGITS = 6
 _NO_ID = -(1 << 63)
 
 
 def paragraph_digests(text: Column) -> Column:
     """Sixteen hexadecimal digits for every paragraph of a text, in order."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[^\n]{1,%d}\n?|\n" % PIECE_CHARS), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
     return F.transform(pieces, lambda p: F.lpad(F.hex(F.xxhash64(p)), 16, "0"))
 
 
