@@ -143,11 +143,11 @@ def encode_rows(automaton: Automaton, data: np.ndarray, at: np.ndarray) -> tuple
 def encode(docs: DataFrame, pieces: dict) -> DataFrame:
     """All columns of ``docs`` but ``text``, and ``pieces``: the ids of the best-scoring pieces of each text.
 
-    ``docs`` must not have a column ``pieces``.  Null and empty texts have no
+    A column ``pieces`` that ``docs`` already has is replaced.  Null and empty texts have no
     pieces.  Characters without a piece are spelled in bytes, so every text
     can be decoded.  Equal texts have equal pieces.
     """
-    others = [f for f in docs.schema if f.name != "text"]
+    others = [f for f in docs.schema if f.name not in ("text", "pieces")]
     names = [f.name for f in others]
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
@@ -163,7 +163,8 @@ def encode(docs: DataFrame, pieces: dict) -> DataFrame:
 
 
 def decode(rows: DataFrame, pieces: dict) -> DataFrame:
-    """All columns of ``rows`` and ``decoded``, the text that ``pieces`` spells; null or no pieces give an empty text."""
+    """All columns of ``rows`` and ``decoded`` (replaced if there), the text that ``pieces`` spells; null or no pieces give an empty text."""
+    rows = rows.drop("decoded")
     names = rows.columns
     shared = rows.sparkSession.sparkContext.broadcast(pieces)
 
