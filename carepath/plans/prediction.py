@@ -13,6 +13,7 @@ from ..functions.timecalc import ntz_literal
 from ..operators import evaluation as EV
 from ..operators import explain as EX
 from ..operators import features as FT
+from ..operators import intervals as IV
 from ..operators import models as MD
 from ..operators import prepare as PR
 from ..session import run_dir
@@ -79,6 +80,11 @@ def temporal_holdout_evaluation(spark: SparkSession, data_dir: str, cutoff: str
             .select("model", "train_rows", "train_positives", "test_rows", "test_positives", "roc_auc", "pr_auc"))
 
 
+def model_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of each model on the test admissions with a 95 % interval, and how often each model is the best."""
+    return IV.auc_intervals(q.write_model_scores(spark, data_dir))
+
+
 def boosted_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution of each feature to the boosted model's score of every test admission, in log-odds."""
     fitted = q.FittedModels(spark, data_dir, ("gradient_boosting",))
