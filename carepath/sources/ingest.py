@@ -24,16 +24,20 @@ def typed_copy(df: DataFrame) -> DataFrame:
 
 
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
-                  tables=TABLE_NAMES) -> DataFrame:
-    """Write one typed table per input under ``out_dir`` and report rows read and written."""
+                  tables=TABLE_NAMES, multi_line: bool = True) -> DataFrame:
+    """Write one typed table per input under ``out_dir`` and report rows read and written.
+
+    Jobs can read ``out_dir`` like any other folder of tables.  ``multi_line=False``
+    splits large CSV files whose text has no line breaks (see :func:`read_table`).
+    """
     # Resolve every table first, so a missing one fails the job before anything is written.
-    sources = {name: read_table(spark, data_dir, name, USED_COLUMNS[name], fmt=fmt, clean_tokens=True)
+    sources = {name: read_table(spark, data_dir, name, USED_COLUMNS[name], fmt=fmt, clean_tokens=True, multi_line=multi_line)
                for name in tables}
     rows = []
     for name, source in sources.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = f"{out_dir.rstrip('/')}/{name}.parquet"
         typed_copy(source).write.mode("overwrite").parquet(path)
-        read = read_table(spark, data_dir, name, [], fmt=fmt).count()
+        read = read_table(spark, data_dir, name, [], fmt=fmt, multi_line=multi_line).count()
         written = spark.read.parquet(path).count()
         rows.append((name, int(read), int(written)))
     schema = T.StructType([T.StructField("table_name", T.StringType()),

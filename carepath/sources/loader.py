@@ -57,13 +57,13 @@ def nulls_for_tokens(col: Column) -> Column:
 
 def read_table(spark: SparkSession, data_dir: str, table: str,
                columns: Iterable[str] | None = None, fmt: str | None = None,
-               clean_tokens: bool = False) -> DataFrame:
+               clean_tokens: bool = False, multi_line: bool = True) -> DataFrame:
     """Read one table, select ``columns`` by name and cast to declared types.
 
     Without ``fmt``, ``<table>.parquet`` is read, or ``<table>.csv`` where only that
-    exists.  Either may be a file or a folder of files; a CSV file is read by one
-    task, since quoted text may hold line breaks, so large exports should come in
-    several.  Raises :class:`MissingTableError` naming the table and folder when
+    exists.  Either may be a file or a folder of files.  Quoted text may hold line
+    breaks, which is why a CSV file is read by one task; with ``multi_line=False``
+    it must not, and large files are split.  Raises :class:`MissingTableError` naming the table and folder when
     the file is absent.  ``clean_tokens`` maps the CSV missing-value tokens to null
     in text columns (always done for CSV input).
     """
@@ -74,7 +74,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str,
         raise MissingTableError(table, str(data_dir))
     path = table_path(data_dir, table, fmt)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
                .option("inferSchema", False).csv(path))
         raw = raw.select(*[nulls_for_tokens(F.col(c)).alias(c) for c in raw.columns])
     else:

@@ -6,6 +6,7 @@ All rows are made up for the test.
 import datetime as dt
 
 from carepath.sources.ingest import ingest_tables
+from carepath.sources.loader import read_table
 
 CSV = {
     "patients": "Id,BIRTHDATE,GENDER,RACE,ETHNICITY,FIRST\np1,1950-01-02,M , White,NA,Ann\np2,,None,black,hispanic,Bo\n",
@@ -31,15 +32,18 @@ def test_typed_copies(spark, tmp_path):
               for r in ingest_tables(spark, str(src), out, fmt="csv").collect()}
     assert counts == {"patients": (2, 2), "encounters": (2, 2), "conditions": (2, 2),
                       "medications": (2, 2), "procedures": (2, 2), "observations": (2, 2)}
-    patients = {r["Id"]: r for r in spark.read.parquet(f"{out}/patients").collect()}
+    patients = {r["Id"]: r for r in spark.read.parquet(f"{out}/patients.parquet").collect()}
     assert patients["p1"]["BIRTHDATE"] == dt.datetime(1950, 1, 2)
     assert patients["p1"]["GENDER"] == "M " and patients["p1"]["RACE"] == " White"
     assert patients["p1"]["ETHNICITY"] is None and patients["p2"]["GENDER"] is None
-    assert "FIRST" not in spark.read.parquet(f"{out}/patients").columns
-    enc = {r["Id"]: r for r in spark.read.parquet(f"{out}/encounters").collect()}
+    assert "FIRST" not in spark.read.parquet(f"{out}/patients.parquet").columns
+    enc = {r["Id"]: r for r in spark.read.parquet(f"{out}/encounters.parquet").collect()}
     assert enc["e1"]["START"] == dt.datetime(2020, 1, 1, 8) and enc["e2"]["ENCOUNTERCLASS"] is None
-    cond = spark.read.parquet(f"{out}/conditions")
+    cond = spark.read.parquet(f"{out}/conditions.parquet")
     assert dict(cond.dtypes)["START"] == "timestamp_ntz"
     assert sorted(str(r["DESCRIPTION"]) for r in cond.collect()) == ["Kidney disorder, due to Diabetes", "None"]
-    obs = spark.read.parquet(f"{out}/observations").collect()
+    obs = spark.read.parquet(f"{out}/observations.parquet").collect()
     assert sorted(str(r["VALUE"]) for r in obs) == [" 72 ", "None"]
+    read_back = read_table(spark, out, "encounters", ["Id", "START"]).collect()
+    assert {r["Id"]: r["START"] for r in read_back} == {k: r["START"] for k, r in enc.items()}
+    assert read_table(spark, str(src), "conditions", ["PATIENT"], multi_line=False).count() == 2
