@@ -193,3 +193,15 @@ def readmission_rate_by_organization(index_admissions: DataFrame, label_col: str
         "ORGANIZATION", F.col("index_admissions").cast("bigint"), F.col("readmissions").cast("bigint"),
         F.col("patients").cast("bigint"),
         F.try_divide(F.col("readmissions"), F.col("index_admissions")).cast("double").alias("rate"))
+
+
+def risk_adjusted_rates(scored: DataFrame, group: str, overall_rate: float | None) -> DataFrame:
+    """Observed and expected readmissions per value of ``group``; ``score`` is each admission's expected share.
+
+    ``ratio`` is observed to expected, null when none are expected, and
+    ``adjusted_rate`` the ratio times ``overall_rate``.
+    """
+    counts = scored.groupBy(group).agg(F.count("*").alias("index_admissions"), F.count_if(F.col("label") == 1).alias("readmissions"),
+                                       F.sum("score").alias("expected"))
+    ratio = F.try_divide(F.col("readmissions"), F.col("expected"))
+    return counts.withColumns({"ratio": ratio, "adjusted_rate": ratio * F.lit(overall_rate).cast("double")})

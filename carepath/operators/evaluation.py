@@ -113,7 +113,15 @@ def threshold_sweep(scored: DataFrame, group_cols: Sequence[str] = (),
                    F.count(F.when(F.col(label_col) != 1, 1)).cast("bigint").alias("neg")))
     # The distinct-score table feeds the bucket boundaries and the sweep;
     # checkpointing it (to the shared checkpoint folder) computes it once.
-    counts = _materialise(counts)
+    return sweep_counts(_materialise(counts), g)
+
+
+def sweep_counts(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """:func:`threshold_sweep` of rows already counted as ``pos`` and ``neg`` per group and ``threshold``.
+
+    ``counts`` is read several times and should be stored.  Group values must not be null.
+    """
+    g = list(group_cols)
     out = _running_desc(counts, g, "threshold",
                         {"tp": F.col("pos"), "fp": F.col("neg"), "rank": F.lit(1)},
                         extra_lead=("pos", "neg"))
@@ -194,6 +202,29 @@ def predictions(scored: DataFrame, threshold: float = REPORT_THRESHOLD,
     return scored.withColumn("prediction", (F.col(score_col) >= F.lit(threshold)).cast("int"))
 
 
+def performance_by_group(scored: DataFrame, columns: Sequence[str], threshold: float = REPORT_THRESHOLD) -> DataFrame:
+    """How well each ``model`` ranks and flags the rows of every value of ``columns``.
+
+    Values compare exactly and nulls form a group of their own.  The ROC area
+    is null where a label is absent, recall without rows of label 1 and the false
+    positive rate without rows of label 0.
+    """
+    # The sweep joins on its group columns, so a null value is told apart by a flag.
+    groups = F.explode(F.array(*[F.struct(F.lit(c).alias("group_column"), F.col(c).isNull().alias("missing"),
+                                          F.coalesce(F.col(c), F.lit("")).alias("value")) for c in columns]))
+    g = ["model", "group_column", "missing", "value"]
+    rows = predictions(scored.select("model", "label", "score", groups.alias("g")).select("model", "label", "score", "g.*"), threshold)
+    y = F.col("label")
+    counted = rows.groupBy(*g).agg(
+        F.count("*").alias("test_rows"), F.count_if(y == 1).alias("positives"), F.avg("score").alias("mean_score"),
+        F.avg(F.when(y == 1, F.col("prediction"))).alias("recall"),
+        F.avg(F.when(y == 0, F.col("prediction"))).alias("false_positive_rate"))
+    areas = roc_auc(threshold_sweep(rows, g), g).drop("positives", "negatives")
+    return counted.join(areas, g, "left").select(
+        "model", "group_column", F.when(~F.col("missing"), F.col("value")).alias("group_value"),
+        "test_rows", "positives", "mean_score", "roc_auc", "recall", "false_positive_rate")
+
+
 def confusion_counts(predicted: DataFrame, group_cols: Sequence[str] = (),
                      label_col: str = "label") -> DataFrame:
     """The four cells as columns ``tn, fp, fn, tp`` per group (zeros included)."""

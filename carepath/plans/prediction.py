@@ -6,20 +6,26 @@ with the clinical tables and returns a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import ntz_literal
+from ..operators import cohort as C
 from ..operators import evaluation as EV
 from ..operators import explain as EX
 from ..operators import features as FT
 from ..operators import intervals as IV
 from ..operators import models as MD
 from ..operators import prepare as PR
-from ..session import run_dir
+from ..operators.selection import seeded_hash
+from ..session import output_dir, run_dir
+from ..sources.loader import read_table
 from . import queries as q
 
 CUTOFF = "2023-01-01 00:00:00"
+FOLDS = 3
 
 
 def discharge_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +71,16 @@ def write_temporal_input(spark: SparkSession, data_dir: str, features: DataFrame
     return spark.read.schema("Id string, features array<double>, label int, split string").parquet(path)
 
 
-def temporal_holdout_evaluation(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """How well models fitted on the admissions before a cutoff predict readmissions after it."""
+def write_features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table with totals counted up to each admission, and when it and the next one began."""
     path = run_dir(spark, data_dir, "features_as_known")
     FT.zero_filled_features(q.feature_rows(spark, data_dir, point_in_time=True), extra=("START", "NEXT_ADMISSION")).write.parquet(path)
-    model_input = write_temporal_input(spark, data_dir, spark.read.parquet(path), cutoff)
+    return spark.read.parquet(path)
+
+
+def temporal_holdout_evaluation(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How well models fitted on the admissions before a cutoff predict readmissions after it."""
+    model_input = write_temporal_input(spark, data_dir, write_features_as_known(spark, data_dir), cutoff)
     scores = q.write_model_scores(spark, data_dir, q.FittedModels(spark, data_dir, model_input=model_input))
     sweep = EV.threshold_sweep(scores, ["model"])
     sizes = model_input.agg(*[F.count(F.when((F.col("split") == split) & wanted, 1)).alias(f"{split}_{name}")
@@ -85,6 +96,42 @@ def model_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return IV.auc_intervals(q.write_model_scores(spark, data_dir))
 
 
+def model_performance_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model ranks and flags readmissions within every gender, race and ethnicity."""
+    features = q.write_feature_table(spark, data_dir)
+    scores = q.write_model_scores(spark, data_dir, q.FittedModels(spark, data_dir, features=features))
+    return EV.performance_by_group(scores.join(features.select("Id", *FT.CATEGORY_COLUMNS), "Id"), FT.CATEGORY_COLUMNS)
+
+
+def out_of_fold_scores(spark: SparkSession, data_dir: str, model_input: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Boosted-model score of every row, each by a model fitted on the other folds.
+
+    Finished fits are stored, so that a restarted job goes on with the rest.
+    """
+    store = output_dir(spark, data_dir, "models", MD.input_fingerprint(model_input, ["Id", "label", "features"]))
+    settings = MD.settings_digest(MD.boosted_estimator())
+    rows = model_input.withColumn("fold", F.pmod(seeded_hash(F.col("Id")), F.lit(folds)))
+
+    def fit(k: int):
+        return MD.fit_or_load(spark, "gradient_boosting", f"{store}/without_fold_{k}_of_{folds}-{settings}",
+                              lambda: MD.fit_boosted(rows.where(F.col("fold") != k)))
+
+    models = MD.fit_concurrently({k: (lambda k=k: fit(k)) for k in range(folds)})
+    return reduce(DataFrame.unionByName, [MD.score(model, rows.where(F.col("fold") == k), "features") for k, model in models.items()])
+
+
+def risk_adjusted_organization_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions of each facility against the number expected from the features of its own admissions."""
+    features = write_features_as_known(spark, data_dir)
+    vectors = run_dir(spark, data_dir, "vectors_as_known")
+    PR.feature_vectors(PR.encode_categories(features, PR.category_codes(features))).write.parquet(vectors)
+    path = run_dir(spark, data_dir, "out_of_fold_scores")
+    out_of_fold_scores(spark, data_dir, spark.read.parquet(vectors)).write.parquet(path)
+    scores = spark.read.parquet(path)
+    overall = scores.agg(F.avg("label")).first()[0]
+    return C.risk_adjusted_rates(scores.join(read_table(spark, data_dir, "encounters", ["Id", "ORGANIZATION"]), "Id"), "ORGANIZATION", overall)
+
+
 def boosted_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution of each feature to the boosted model's score of every test admission, in log-odds."""
     fitted = q.FittedModels(spark, data_dir, ("gradient_boosting",))

@@ -86,6 +86,24 @@ def test_scores_at_discharge(spark, sf001):
         assert by_features.setdefault(tuple(r["features"]), r["score"]) == r["score"]
 
 
+def test_groups_add_up_to_the_test_rows(spark, sf001, scores):
+    totals = {}
+    for r in P.model_performance_by_group(spark, sf001).collect():
+        rows, positives = totals.get((r["model"], r["group_column"]), (0, 0))
+        totals[r["model"], r["group_column"]] = rows + r["test_rows"], positives + r["positives"]
+    assert totals == {(name, c): (len(own), sum(y for y, _ in own.values())) for name, own in scores.items() for c in ("GENDER", "RACE", "ETHNICITY")}
+
+
+def test_facilities_add_up_to_the_overall_rate(spark, sf001):
+    """Every admission is scored once, by a model that was fitted without it."""
+    found = P.risk_adjusted_organization_rates(spark, sf001).collect()
+    overall = q.readmission_rate(spark, sf001).first()
+    assert sum(r["index_admissions"] for r in found) == overall["index_admissions"]
+    assert sum(r["readmissions"] for r in found) == overall["readmissions"]
+    assert sum(r["expected"] for r in found) == pytest.approx(overall["readmissions"], rel=0.25)
+    assert all(0 <= r["expected"] <= r["index_admissions"] for r in found)
+
+
 def test_unseen_categories_keep_their_rows(spark):
     schema = "Id string, GENDER string, RACE string, ETHNICITY string"
     codes = PR.category_codes(spark.createDataFrame([("a", "F", "white", "x"), ("b", "M", "asian", "x")], schema))
