@@ -2,10 +2,11 @@
 
     python -m carepath <job> <data_dir> [--out <folder>] [--show N]
 
-``<job>`` is any job of :mod:`carepath.plans.queries` or
+``<job>`` is any job of :mod:`carepath.plans.queries`,
+:mod:`carepath.plans.reports`, :mod:`carepath.plans.prediction` or
 :mod:`carepath.plans.study` (for example ``readmission_rate`` or
-``run_study``).  With ``--out`` the result is written as Parquet
-(replacing an earlier result there); otherwise its first rows are shown.
+``run_study``).  With ``--out`` the result is written as Parquet to a
+folder that must not exist yet; otherwise its first rows are shown.
 Under ``spark-submit`` the cluster's session settings apply.
 """
 
@@ -14,12 +15,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import queries, study
+from .plans import prediction, queries, reports, study
 from .session import build_session
 
 
 def find_job(name: str):
-    for module in (queries, study):
+    for module in (queries, reports, prediction, study):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
             return job
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"carepath-{args.job}")
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

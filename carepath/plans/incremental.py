@@ -1,12 +1,11 @@
 """Keep the written feature table current as encounter batches arrive.
 
-Features of an admission depend only on its own patient's cohort history
-and on that patient's child rows, so each batch rebuilds the features of
-the patients it touches, from their full accumulated history, and writes
-them as a new version of those patients (see
+An encounter changes the features of its own admission, the label of the one
+before it and the look-back counts of those in the following year.  Each batch
+computes these anew and writes them as new versions of their rows (see
 :mod:`carepath.streaming.versioned`).  The current table, newest version
-per patient and index admissions only, equals a full rebuild on all rows
-seen so far.  Re-running a batch replaces its own version folder.
+per row and index admissions only, equals a full rebuild on all encounters
+seen so far, given that the other tables are complete from the start.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
                           procedures: DataFrame) -> None:
     """Merge one batch of encounters into the versioned feature table under ``state_dir``."""
     cohort_root, table_root = f"{state_dir}/cohort", f"{state_dir}/features"
-    touched, timeline = versioned.record_encounters(spark, encounters, cohort_root, batch_id)
+    timeline, gone = versioned.record_encounters(spark, encounters, cohort_root, batch_id, max(FT.LOOKBACK_DAYS))
+    touched = timeline.select("PATIENT").distinct()
 
     def only_touched(df: DataFrame, key: str = "PATIENT") -> DataFrame:
         return df.join(touched.withColumnRenamed("PATIENT", key), key, "left_semi")
@@ -32,11 +32,11 @@ def merge_encounter_batch(spark: SparkSession, state_dir: str, batch_id: int, en
                                          "left_semi")
     rows = FT.feature_rows(timeline, only_touched(patients, "Id"), only_touched(conditions),
                            only_touched(medications), touched_procedures, keep_last=True)
-    table = FT.zero_filled_features(rows, extra=("is_last",))
-    versioned.write_version(versioned.with_emptied(table, touched), table_root, batch_id)
+    table = FT.zero_filled_features(rows.where("affected"), extra=("is_last",))
+    versioned.write_version(versioned.with_gone(table, gone), table_root, batch_id)
 
 
 def current_feature_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Index admissions of the newest version of every patient."""
+    """The newest features of every index admission."""
     rows = versioned.current(spark, f"{state_dir}/features")
     return rows.where(~F.col("is_last")).drop("is_last")

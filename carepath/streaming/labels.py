@@ -1,12 +1,10 @@
 """Readmission labels kept current while encounters stream in.
 
 Late rows can change the label of an earlier admission or turn a former
-last admission into an index admission, so each micro-batch relabels every
-patient it touches from that patient's full cohort history.  The history
-and the labels are patient-keyed versioned tables (see
-:mod:`carepath.streaming.versioned`); relabelling uses the skew-safe
-bucketed timeline order, so a patient present in every batch is spread
-over many tasks.
+last admission into an index admission, so each micro-batch labels anew the
+admissions it adds and those before them in their patients' timelines.
+The cohort and the labels are versioned tables that store only changed rows
+(see :mod:`carepath.streaming.versioned`).
 """
 
 from __future__ import annotations
@@ -22,15 +20,15 @@ LABEL_COLUMNS = ("Id", "PATIENT", "NEXT_ADMISSION", "DAYS_TO_NEXT", LABEL)
 
 
 def relabel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Store the batch's cohort rows and relabel the patients they belong to."""
+    """Store the batch's cohort rows and label anew the admissions that they affect."""
     cohort_root, labels_root = f"{state_dir}/cohort", f"{state_dir}/labels"
-    touched, timeline = versioned.record_encounters(spark, batch, cohort_root, batch_id)
-    labelled = label_admissions(timeline, keep_last=True).select(*LABEL_COLUMNS, "is_last")
-    versioned.write_version(versioned.with_emptied(labelled, touched), labels_root, batch_id)
+    timeline, gone = versioned.record_encounters(spark, batch, cohort_root, batch_id)
+    labelled = label_admissions(timeline, keep_last=True).where("affected").select(*LABEL_COLUMNS, "is_last")
+    versioned.write_version(versioned.with_gone(labelled, gone), labels_root, batch_id)
 
 
 def current_labels(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Index admissions of the newest labels of every patient."""
+    """The newest label of every index admission."""
     rows = versioned.current(spark, f"{state_dir}/labels")
     return rows.where(~F.col("is_last")).select(*LABEL_COLUMNS)
 
