@@ -45,7 +45,8 @@ def write_version(rows: DataFrame, root: str, batch_id: int, key: str = "PATIENT
     # A row of nulls, which every reader leaves out, gives even an empty version its schema.
     empty = rows.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
     rows = rows.where(F.col(key).isNotNull()).unionByName(empty)
-    rows.withColumn(BUCKET, key_bucket(F.col(key))).write.mode("append").partitionBy(BUCKET).parquet(path)
+    # Rebalancing gives a bucket one file, and several only where it is large.
+    rows.withColumn(BUCKET, key_bucket(F.col(key))).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
 def history(spark: SparkSession, root: str, up_to_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
