@@ -207,7 +207,7 @@ def observation_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of the six tables and the rows read and written per table."""
-    return ingest_tables(spark, data_dir, output_dir(spark, data_dir, "typed"))
+    return ingest_tables(spark, data_dir, run_dir(spark, data_dir, "typed"))
 
 
 # ------------------------------------------------------------------ features

@@ -2,8 +2,8 @@
 
 Each table is read with its declared schema, columns are selected by name,
 text cells holding a missing-value token become null, dates become their
-midnight timestamp, and the copy is written with ``overwrite`` so that a
-rerun after a failed run replaces partial output instead of adding to it.
+midnight timestamp, and the copy goes to a folder that must not exist yet, so
+that no rerun adds to the partial output of a failed run.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "
     rows = []
     for name, source in sources.items():
         path = f"{out_dir.rstrip('/')}/{name}.parquet"
-        typed_copy(source).write.mode("overwrite").parquet(path)
+        typed_copy(source).write.parquet(path)
         read = read_table(spark, data_dir, name, [], fmt=fmt, multi_line=multi_line).count()
         written = spark.read.parquet(path).count()
         rows.append((name, int(read), int(written)))
