@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.operators import evaluation as EV
+from carepath.operators import models as MD
 from carepath.operators.models import fit_boosted, fit_forest, importances, score
 from carepath.operators.prepare import class_weights, stratified_split
 
@@ -42,3 +43,22 @@ def test_trees_recover_planted_signal(spark, planted):
     ranked = sorted(importances(spark, forest).collect(), key=lambda r: -r["importance"])
     assert {ranked[0]["feature"], ranked[1]["feature"]} == {"AGE_AT_ADMISSION", "PRIOR_ADMITS_365"}
     assert abs(sum(r["importance"] for r in ranked) - 1.0) < 1e-9
+
+
+def test_fits_go_over_few_partitions(spark, planted, monkeypatch):
+    """All rows reach the fit, in no more partitions than there are cores unless these get too large."""
+    class Layout:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    for name in ("logistic_estimator", "forest_estimator", "boosted_estimator"):
+        monkeypatch.setattr(MD, name, lambda *_, **__: Layout())
+    cores, total = spark.sparkContext.defaultParallelism, planted.count()
+    scattered, weights = planted.repartition(40), class_weights(planted)
+
+    def layouts():
+        return {MD.fit_logistic(scattered, weights, total, features_col="features"), MD.fit_forest(scattered, weights), MD.fit_boosted(scattered)}
+
+    assert layouts() == {(cores, total)}
+    monkeypatch.setattr(MD, "ROWS_PER_TASK", total // 10)
+    assert layouts() == {(10, total)}
