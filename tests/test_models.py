@@ -45,6 +45,15 @@ def test_trees_recover_planted_signal(spark, planted):
     assert abs(sum(r["importance"] for r in ranked) - 1.0) < 1e-9
 
 
+def test_forest_keeps_its_rows_nodes_between_levels(planted):
+    """The forest does not walk every tree from the root again at each level, and its trees are the same."""
+    rows = MD._with_vector(MD._weighted(planted.where("split = 'train'"), class_weights(planted)), "features").coalesce(1)
+    estimator = MD.forest_estimator(num_trees=5, max_depth=6)
+    assert estimator.getCacheNodeIds()
+    kept, walked = (e.fit(rows) for e in (estimator, estimator.copy({estimator.cacheNodeIds: False})))
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
 def test_fits_go_over_few_partitions(spark, planted, monkeypatch):
     """All rows reach the fit, in no more partitions than there are cores unless these get too large."""
     class Layout:
