@@ -57,6 +57,19 @@ def test_count_events_before_match_brute_force(spark):
             assert got[rid] == want
 
 
+def test_kinds_of_events_are_counted_in_one_sweep(spark):
+    rows = [r for r in _rows(seed=6) if r[2] is not None]
+    df = spark.createDataFrame(rows, "id string, key string, t timestamp_ntz").withColumn("us", epoch_us(F.col("t")))
+    late = F.hour("t") > 4
+    got = count_events_before(df, df, "key", "us", "us", inclusive=True, kinds={"late": late, "early": ~late})
+    assert set(got.columns) == {*df.columns, "late", "early"}
+    counts = {r["id"]: (r["late"], r["early"]) for r in got.collect()}
+    for rid, key, t in rows:
+        before = [u.hour > 4 for _, k, u in rows if k == key and u <= t]
+        assert counts.pop(rid) == (sum(before), len(before) - sum(before))
+    assert not counts
+
+
 def test_range_strategy_matches_brute_force(spark):
     rows = _rows(seed=21)
     df = spark.createDataFrame(rows, "id string, key string, t timestamp_ntz").repartition(5)
