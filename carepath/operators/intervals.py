@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 RESAMPLES, SEED = 1000, 42
 STRETCHES = 64
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64  # so that their draws fit into a core's cache
 # Chances that a Poisson variable of mean 1 is at most 0, 1, 2 and so on.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
@@ -27,7 +27,8 @@ def draws(hashes: np.ndarray, resamples: int) -> np.ndarray:
     """How often each resample has each row; one more column in front has every row once."""
     x = hashes.astype(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
     times = np.searchsorted(_AT_MOST, (x >> np.uint64(11)) / float(1 << 53))
     return np.concatenate([np.ones((len(x), 1)), times], axis=1)
 
@@ -40,13 +41,19 @@ class Sweep:
         self.tied, self.score = np.zeros((2, columns)), None
 
     def add(self, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        if scores[0] != self.score:
+            self.close()
         firsts = np.flatnonzero(np.diff(scores, prepend=np.nan) != 0)
-        for score, positive, negative in zip(scores[firsts], np.add.reduceat(weights * (labels == 1)[:, None], firsts),
-                                             np.add.reduceat(weights * (labels != 1)[:, None], firsts)):
-            if score != self.score:
-                self.close()
-                self.score = score
-            self.tied += positive, negative
+        positive = np.add.reduceat(weights * (labels == 1)[:, None], firsts)
+        negative = np.add.reduceat(weights, firsts) - positive
+        positive[0] += self.tied[0]
+        negative[0] += self.tied[1]
+        # More rows may share the last score, so it waits.
+        self.tied, self.score = np.array([positive[-1], negative[-1]]), scores[-1]
+        positive, negative = positive[:-1], negative[:-1]
+        self.area += (negative * (self.positives + np.cumsum(positive, axis=0) - positive / 2)).sum(axis=0)
+        self.positives += positive.sum(axis=0)
+        self.negatives += negative.sum(axis=0)
 
     def close(self) -> None:
         """Count the rows that share the latest score; a tie is half a hit."""

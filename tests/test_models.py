@@ -71,3 +71,19 @@ def test_fits_go_over_few_partitions(spark, planted, monkeypatch):
     assert layouts() == {(cores, total)}
     monkeypatch.setattr(MD, "ROWS_PER_TASK", total // 10)
     assert layouts() == {(10, total)}
+
+
+def test_uneven_rows_are_dealt_evenly(spark, monkeypatch):
+    """No task of a fit gets much more than its share of a larger input, and a rerun deals and orders it the same way."""
+    class Layout:
+        def fit(self, rows):
+            return [tuple(r) for r in rows.select(F.spark_partition_id(), "label", F.col("features")[0]).collect()]
+
+    monkeypatch.setattr(MD, "boosted_estimator", lambda **_: Layout())
+    rows = spark.range(0, 24_000, 1, 1).union(spark.range(24_000, 25_000, 1, 7)).select(
+        (F.col("id") % 2).cast("int").alias("label"), F.array(F.hash("id").cast("double")).alias("features"))
+    found = MD.fit_boosted(rows)
+    sizes = np.bincount([part for part, *_ in found])
+    assert (len(sizes), sizes.sum()) == (spark.sparkContext.defaultParallelism, 25_000)
+    assert sizes.max() <= 1.05 * sizes.mean()
+    assert MD.fit_boosted(rows) == found
